@@ -228,7 +228,7 @@ FROM dense GROUP BY 1, 2
 
 # Monthly statistics of the gap-filled series, with the previous month of
 # each item taken by a lag over its months.
-_PREV_MONTH_CTE = DENSE_CTE + """,
+PREV_MONTH_CTE = DENSE_CTE + """,
 ms AS (
   SELECT ItemKey, CAST(date_trunc('month', Date) AS DATE) AS YearMonth, sum(Quantity) AS s,
          avg(Quantity) AS m, stddev_samp(Quantity) AS sd, count(*) AS c
@@ -247,7 +247,7 @@ def previous_month_features_job(spark: SparkSession, folder: str) -> DataFrame:
                       "prev_month_std", "prev_month_count")
 
 
-PREVIOUS_MONTH_FEATURES_SQL = "WITH" + _PREV_MONTH_CTE + """
+PREVIOUS_MONTH_FEATURES_SQL = "WITH" + PREV_MONTH_CTE + """
 SELECT d.ItemKey, d.Date, p.s AS prev_month_sum, p.m AS prev_month_mean,
        p.sd AS prev_month_std, p.c AS prev_month_count
 FROM dense d JOIN prev p ON d.ItemKey = p.ItemKey
