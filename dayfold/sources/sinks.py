@@ -33,10 +33,17 @@ def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
 
 
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType,
-                 fmt: str = "parquet") -> None:
-    """Create the catalog table ``name`` with ``schema`` if it does not exist."""
+                 fmt: str = "parquet", path: str | None = None) -> None:
+    """Create the catalog table ``name`` with ``schema`` if it does not exist.
+
+    With ``path`` the table's files live there (an external table) instead of
+    under the session's warehouse folder.
+    """
     if not spark.catalog.tableExists(name):
-        spark.createDataFrame([], schema).write.format(fmt).mode("ignore").saveAsTable(name)
+        writer = spark.createDataFrame([], schema).write.format(fmt).mode("ignore")
+        if path:
+            writer = writer.option("path", path)
+        writer.saveAsTable(name)
 
 
 def write_jdbc_table(df: DataFrame, url: str, table: str,
