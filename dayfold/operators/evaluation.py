@@ -73,9 +73,10 @@ def scaler_table(df: DataFrame, keys: Sequence[str] = ("ItemKey",), y: str = "Qu
                         .alias("train_std"))
 
 
-def unscale(scaled: Column, mean: Column = F.col("train_mean"),
-            std: Column = F.col("train_std")) -> Column:
-    """Back to original units: ``z * std + mean``."""
+def unscale(scaled: Column, mean: Column | None = None, std: Column | None = None) -> Column:
+    """Back to original units: ``z * std + mean`` (default: the series scaler columns)."""
+    mean = F.col("train_mean") if mean is None else mean
+    std = F.col("train_std") if std is None else std
     return scaled * std + mean
 
 
