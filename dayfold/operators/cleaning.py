@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.operators.lookup import broadcast_if_small
@@ -18,6 +18,11 @@ from dayfold.operators.lookup import broadcast_if_small
 # and white space matter).
 ACCEPTED_CURRENCIES = ("USD", "EUR", "INR", "THB")
 
+# Columns the cleaned lines carry on; free text and invoice identifiers are
+# left behind before the shuffle that picks each line's latest version.
+CLEAN_COLUMNS = ("InvoiceLineKey", "LoadedAt", "CustomerKey", "ItemKey", "SalesRepKey",
+                 "InvoiceDate", "CurrencyCode", "InvoiceAmount", "Quantity")
+
 # Loading rules in the order they are checked, with the reason recorded for
 # a line that breaks the rule.
 RULE_REASONS = ("missing_item", "missing_sales_rep", "zero_amount", "currency",
@@ -29,13 +34,16 @@ def latest_versions(lines: DataFrame, key: str = "InvoiceLineKey",
     """Keep, for each line key, its row with the latest load time.
 
     Rows equal in key and load time are copies of one load, so any one of
-    them stands for the line. One shuffle by line key; each key holds only a
-    handful of versions, so no task is skewed by a hot item or customer.
+    them stands for the line. This is an aggregate rather than a window:
+    each task first reduces its rows to one per key, so even a key (or a
+    batch of copies) holding a large share of all rows reaches the shuffle
+    as one row per task.
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
-    return (lines.withColumn("_version_rank", F.row_number().over(w))
-            .filter(F.col("_version_rank") == 1)
-            .drop("_version_rank"))
+    others = [c for c in lines.columns if c not in (key, version)]
+    packed = F.struct(F.col(version).alias(version), *[F.col(c) for c in others])
+    latest = lines.groupBy(key).agg(F.max_by(packed, F.col(version)).alias("_row"))
+    return latest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c)
+                           for c in lines.columns])
 
 
 def drop_missing_keys(df: DataFrame, cols: Sequence[str] = ("ItemKey", "SalesRepKey")) -> DataFrame:
@@ -122,14 +130,15 @@ def passes_rules(codes: Sequence[str] = ACCEPTED_CURRENCIES) -> Column:
 
 def clean_lines(lines: DataFrame, rates: DataFrame,
                 codes: Sequence[str] = ACCEPTED_CURRENCIES,
-                items: Sequence[int] | None = None) -> DataFrame:
+                items: Sequence[int] | None = None,
+                columns: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
     """Current version of every line that passes the loading rules.
 
-    Adds ``Date`` (the invoice day), ``AmountUsd`` and ``OriginalCurrency``,
-    and relabels ``CurrencyCode`` as USD. ``items`` optionally restricts the
-    result to a list of items.
+    Keeps ``columns`` and adds ``Date`` (the invoice day), ``AmountUsd`` and
+    ``OriginalCurrency``, and relabels ``CurrencyCode`` as USD. ``items``
+    optionally restricts the result to a list of items.
     """
-    current = latest_versions(lines)
+    current = latest_versions(lines.select(*columns))
     kept = current.filter(passes_rules(codes))
     if items is not None:
         kept = select_items(kept, items)

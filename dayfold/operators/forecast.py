@@ -85,7 +85,7 @@ def push(hist: Column, value: Column, keep: int) -> Column:
 def recursive_forecast(state: DataFrame, keys: Sequence[str], start: DateLike, horizon: int,
                        step: StepFn, keep: int, record: Sequence[str] = (),
                        hist: str = "hist", value: str = "_next",
-                       checkpoint_every: int = 8) -> DataFrame:
+                       checkpoint_every: int = 6) -> DataFrame:
     """Roll every series forward ``horizon`` days from ``start``.
 
     ``step(state, i, day)`` returns the state with column ``value`` (the

@@ -332,3 +332,21 @@ UNION ALL
 SELECT l.ItemKey, CAST(d AS DATE) AS Date, l.Quantity, l.Quantity AS Ensemble
 FROM last l, unnest(generate_series(DATE '2025-06-01', DATE '2025-08-31', INTERVAL 1 DAY)) t(d)
 """
+
+
+def demand_outliers(spark: SparkSession, folder: str, quantile: float = 0.99,
+                    accuracy: int = 10_000) -> DataFrame:
+    """Days whose quantity lies above the item's approximate 99th percentile.
+
+    A review list before training: one-off bulk orders and data errors sit
+    here. The per-item threshold comes from a mergeable quantile sketch and
+    is joined back by item, so no item's days leave their partition.
+    """
+    dense = item_dense(spark, folder)
+    limits = dense.groupBy("ItemKey").agg(
+        F.percentile_approx("Quantity", quantile, accuracy).alias("threshold"),
+        F.avg("Quantity").alias("mean_quantity"))
+    flagged = dense.join(limits, "ItemKey").filter(F.col("Quantity") > F.col("threshold"))
+    return flagged.select("ItemKey", "Date", "Quantity", "threshold",
+                          F.try_divide(F.col("Quantity"), F.col("mean_quantity"))
+                          .alias("times_mean"))
