@@ -190,3 +190,29 @@ def quantile_match(values: DataFrame, reference: DataFrame, keys: Sequence[str]
     out = pos.join(lo, [*keys, "_lo"]).join(hi, [*keys, "_hi"])
     matched = F.col("_rlo") + (F.col("_h") - F.col("_lo")) * (F.col("_rhi") - F.col("_rlo"))
     return out.withColumn("matched", matched).drop("_p", "_m", "_h", "_lo", "_hi", "_rlo", "_rhi")
+
+
+def forecast_comparison(history: DataFrame, test_predictions: DataFrame, forecast: DataFrame,
+                        keys: Sequence[str] = ("ItemKey",), recent: int = 90,
+                        members: Sequence[str] = ()) -> DataFrame:
+    """Long table ``(keys, Date, line, value)`` for charting a forecast.
+
+    ``actual``: each series' ``recent`` latest history rows (``Quantity``);
+    ``test_prediction``: ``Ensemble`` of the test predictions; ``forecast``:
+    the forecast's ``Quantity``; plus one line per member column listed in
+    ``members`` (taken from the forecast).
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy(F.col("Date").desc())
+    actual = (history.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= recent)
+              .select(*keys, "Date", F.lit("actual").alias("line"),
+                      F.col("Quantity").cast("double").alias("value")))
+    test = test_predictions.select(*keys, "Date", F.lit("test_prediction").alias("line"),
+                                   F.col("Ensemble").cast("double").alias("value"))
+    fc = forecast.select(*keys, "Date", F.lit("forecast").alias("line"),
+                         F.col("Quantity").cast("double").alias("value"))
+    out = actual.unionByName(test).unionByName(fc)
+    for m in members:
+        out = out.unionByName(forecast.select(*keys, "Date", F.lit(m).alias("line"),
+                                              F.col(m).cast("double").alias("value")))
+    return out

@@ -14,7 +14,6 @@ from dayfold.operators.lookup import broadcast_if_small
 from dayfold.operators.series import (
     HISTORY_END,
     append_forecast,
-    daily_demand,
     date_spine,
     fill_calendar,
     history_range,

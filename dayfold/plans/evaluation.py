@@ -21,6 +21,7 @@ from dayfold.operators.evaluation import (
     blend,
     decay_factor,
     error_metrics,
+    forecast_comparison,
     inverse_mse_weights,
     naive_predictions,
     proportional_noise,
@@ -163,13 +164,8 @@ def forecast_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
     """Long table of recent actuals, test predictions and forecast, for charts."""
-    actual = latest_rows(item_dense(spark, folder), 90, ["ItemKey"]).select(
-        "ItemKey", "Date", F.lit("actual").alias("line"), F.col("Quantity").alias("value"))
-    test = blend_job(spark, folder).select("ItemKey", "Date", F.lit("test_prediction").alias("line"),
-                                           F.col("Ensemble").alias("value"))
-    fc = _mean_last_30_forecast(spark, folder).select(
-        "ItemKey", "Date", F.lit("forecast").alias("line"), F.col("pred").alias("value"))
-    return actual.unionByName(test).unionByName(fc)
+    fc = _mean_last_30_forecast(spark, folder).withColumnRenamed("pred", "Quantity")
+    return forecast_comparison(item_dense(spark, folder), blend_job(spark, folder), fc)
 
 
 def quantile_match_job(spark: SparkSession, folder: str) -> DataFrame:

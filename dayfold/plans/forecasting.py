@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.functions.columns import month_start
 from dayfold.operators.features import ENSEMBLE_FEATURES, SPARSE_FEATURES
 from dayfold.operators.forecast import (
     history_state,

@@ -7,16 +7,25 @@ the same contents as one clean run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def sort_series(df: DataFrame, cols) -> DataFrame:
+    """Ascending by ``cols`` with nulls last: the order of a written report."""
+    return df.orderBy(*[F.asc_nulls_last(c) for c in cols])
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False,
+              order_by=None) -> None:
     """Write ``df`` as a CSV folder with one header row per file, replacing it.
 
-    Dates are written as ``yyyy-MM-dd``. ``single_file`` merges the output
-    into one file, for small reports only.
+    Dates are written as ``yyyy-MM-dd``. ``order_by`` sorts the output (a
+    range-partitioned sort, so files come out in key order); ``single_file``
+    merges the output into one file, for small reports only.
     """
-    out = df.coalesce(1) if single_file else df
+    out = sort_series(df, order_by) if order_by else df
+    out = out.coalesce(1) if single_file else out
     (out.write.mode("overwrite").option("header", True)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
