@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.columns import cyclical, flag, month_start, ratio_to_mean
-from dayfold.operators.series import holiday_flag, previous_month_features
+from dayfold.operators.series import holiday_flag, previous_month_features, spread_by_series
 
 # Lags, differences and window lengths of the gap-filled (ensemble) table.
 DENSE_LAGS = (1, 2, 3, 7, 14, 30)
@@ -194,6 +194,7 @@ def sparse_features(history: DataFrame, keys=("ItemKey",), offset: int = 0,
     ``drop_incomplete`` the warm-up rows holding a null are removed.
     """
     keys = list(keys)
+    history = spread_by_series(history, keys)
     w = series_window(keys)
     yc = F.col(y)
     cur = current_value(yc, keys, offset)

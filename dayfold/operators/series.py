@@ -60,6 +60,24 @@ def _series_window(keys: Sequence[str], date_col: str = "Date") -> Window:
     return Window.partitionBy(*keys).orderBy(date_col)
 
 
+def series_partitions(spark: SparkSession) -> int:
+    """Partitions for per-series window work: the shuffle setting, at least one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread_by_series(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` by series into :func:`series_partitions` parts.
+
+    Series work (gap filling, then dozens of window features per row) costs
+    far more than the bytes of the aggregated rows suggest, so adaptive
+    execution would merge this shuffle into very few partitions; an explicit
+    partition count keeps every core busy. The series windows reuse this
+    partitioning, so it adds no shuffle of its own.
+    """
+    return df.repartition(series_partitions(df.sparkSession), *keys)
+
+
 def fill_calendar(daily: DataFrame, keys: Sequence[str] = ("ItemKey",),
                   value: str = "Quantity", date_col: str = "Date",
                   end: DateLike | None = None, fill: float = 0.0,
@@ -73,6 +91,7 @@ def fill_calendar(daily: DataFrame, keys: Sequence[str] = ("ItemKey",),
     that the feature windows reuse.
     """
     keys = list(keys)
+    daily = spread_by_series(daily, keys)
     w = _series_window(keys, date_col)
     nxt = F.lead(date_col).over(w)
     if end is None:

@@ -45,7 +45,7 @@ from dayfold.operators.series import (
 )
 from dayfold.plans.common import item_dense
 from dayfold.plans.demand import DAILY_CTE, DENSE_CTE
-from dayfold.plans.features import _SPARSE_BASE, item_sparse_features, residual_std
+from dayfold.plans.features import SPARSE_FEATURES_CTE, item_sparse_features, residual_std
 
 HORIZON_DAYS = (as_date(HORIZON_END) - as_date(HORIZON_START)).days + 1
 
@@ -234,7 +234,7 @@ naive AS (
 SPLIT_BY_DATE_SQL = f"WITH{DENSE_CTE}\nSELECT ItemKey, Date, {_SPLIT} AS split FROM dense"
 
 SPLIT_BY_FRACTION_SQL = f"""WITH{DAILY_CTE},
-{_SPARSE_BASE}
+{SPARSE_FEATURES_CTE}
 SELECT ItemKey, Date,
   CASE WHEN row_number() OVER ({_W}) <= floor(count(*) OVER (PARTITION BY ItemKey) * 0.95)
        THEN 'train' ELSE 'test' END AS split
@@ -292,7 +292,7 @@ SELECT ItemKey, Date, mean_7 AS x, CASE WHEN mean_7 >= 0 THEN mean_7 ELSE 0.0 EN
 FROM naive WHERE Date > DATE '2025-03-31' AND mean_7 IS NOT NULL"""
 
 WEEKLY_ADJUSTMENT_SQL = f"""WITH{DAILY_CTE},
-{_SPARSE_BASE},
+{SPARSE_FEATURES_CTE},
 sig AS (SELECT ItemKey, stddev_samp(Quantity - rolling_mean_3) AS sigma FROM sparse GROUP BY 1
         HAVING stddev_samp(Quantity - rolling_mean_3) IS NOT NULL),
 days AS (

@@ -211,8 +211,10 @@ def _ffill(col: str) -> str:
 
 
 FILL_FORWARD_BACKWARD_SQL = (
-    f"WITH{DENSE_CTE},\nlags AS ({LAG_FEATURES_SQL.split(DENSE_CTE, 1)[1].strip()})\n"
-    "SELECT ItemKey, Date, " + ", ".join(_ffill(f"Lag_{k}") for k in DENSE_LAGS) + " FROM lags")
+    f"WITH{DENSE_CTE},\nlags AS (SELECT ItemKey, Date, "
+    + ", ".join(f"lag(Quantity, {k}) OVER ({_W}) AS Lag_{k}" for k in DENSE_LAGS)
+    + " FROM dense)\nSELECT ItemKey, Date, "
+    + ", ".join(_ffill(f"Lag_{k}") for k in DENSE_LAGS) + " FROM lags")
 
 LEVEL_RATIOS_SQL = (f"WITH{DENSE_CTE},\nm AS (SELECT ItemKey, Date, Quantity, "
                     + ", ".join(f"avg(Quantity) OVER {_frame(n)} AS m{n}"
@@ -229,7 +231,7 @@ VOLATILITY_SQL = (f"WITH{DENSE_CTE},\nm AS (SELECT ItemKey, Date, "
                   + ", ".join(f"{_ratio(f's{n}', f'm{n}')} AS volatility_{n}"
                               for n in DENSE_RATIO_WINDOWS) + " FROM m")
 
-_SPARSE_BASE = f"""f AS (
+SPARSE_FEATURES_CTE = f"""f AS (
   SELECT ItemKey, Date, Quantity,
     lag(Quantity, 1) OVER ({_W}) AS Lag1, lag(Quantity, 2) OVER ({_W}) AS Lag2,
     lag(Quantity, 3) OVER ({_W}) AS Lag3,
@@ -259,10 +261,10 @@ _SPARSE_BASE = f"""f AS (
   SELECT * FROM g WHERE {' AND '.join(f'{c} IS NOT NULL' for c in SPARSE_COLUMNS)}
 )"""
 
-SPARSE_FEATURE_TABLE_SQL = f"WITH{DAILY_CTE},\n{_SPARSE_BASE}\nSELECT * FROM sparse"
+SPARSE_FEATURE_TABLE_SQL = f"WITH{DAILY_CTE},\n{SPARSE_FEATURES_CTE}\nSELECT * FROM sparse"
 WRITE_CSV_EXPORTS_SQL = SPARSE_FEATURE_TABLE_SQL
 
-RESIDUAL_STD_SQL = (f"WITH{DAILY_CTE},\n{_SPARSE_BASE}\n"
+RESIDUAL_STD_SQL = (f"WITH{DAILY_CTE},\n{SPARSE_FEATURES_CTE}\n"
                     "SELECT ItemKey, stddev_samp(Quantity - rolling_mean_3) AS sigma "
                     "FROM sparse GROUP BY 1")
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.operators.features import ENSEMBLE_FEATURES, SPARSE_FEATURES
+from dayfold.operators.features import ENSEMBLE_FEATURES
 from dayfold.operators.forecast import (
     history_state,
     mean_of_last,
@@ -36,6 +36,11 @@ from dayfold.sources.tables import Tables
 
 HORIZON = (as_date(HORIZON_END) - as_date(HORIZON_START)).days + 1
 
+# The single model's forecast-day inputs in report order.
+NEXT_SPARSE_COLUMNS = ("Lag1", "Lag2", "Lag3", "diff1", "diff3", "rolling_mean_3",
+                       "rolling_std_3", "rolling_mean_6", "rolling_diff_3", "residual_lag1",
+                       "Lag1_vs_Mean6", "IsFalling", "day_sin", "day_cos")
+
 
 def horizon_holidays(holidays: DataFrame, country: str = "TH", start: DateLike = HORIZON_START,
                      end: DateLike = HORIZON_END) -> set[dt.date]:
@@ -81,12 +86,8 @@ def next_features_sparse_job(spark: SparkSession, folder: str,
     state = history_state(item_history(spark, folder), ["ItemKey"], keep=6)
     state = state.filter(F.size("hist") >= 4)
     feats = next_features_sparse(F.col("hist"), as_date(day))
-    order = ["Lag1", "Lag2", "Lag3", "diff1", "diff3", "rolling_mean_3", "rolling_std_3",
-             "rolling_mean_6", "rolling_diff_3", "residual_lag1", "Lag1_vs_Mean6", "IsFalling",
-             "day_sin", "day_cos"]
-    assert set(order) == set(SPARSE_FEATURES)
     return state.select("ItemKey", F.lit(as_date(day)).alias("Date"),
-                        *[feats[c].alias(c) for c in order])
+                        *[feats[c].alias(c) for c in NEXT_SPARSE_COLUMNS])
 
 
 def next_features_dense_job(spark: SparkSession, folder: str, day: DateLike = HORIZON_START,
