@@ -125,16 +125,20 @@ def recursive_forecast(state: DataFrame, keys: Sequence[str], start: DateLike, h
 
 # --- next-day features ---------------------------------------------------------
 
-def day_features(day: dt.date) -> dict[str, Column]:
-    """Calendar inputs of one forecast day, as literals."""
-    d = F.lit(day)
+def as_day(day: dt.date | Column) -> Column:
+    return day if isinstance(day, Column) else F.lit(day)
+
+
+def day_features(day: dt.date | Column) -> dict[str, Column]:
+    """Calendar inputs of one forecast day (a date, or a column holding it)."""
+    d = as_day(day)
     dow = F.weekday(d)
     dsin, dcos = cyclical(dow, 7)
     return {"DayOfMonth": F.dayofmonth(d), "is_sunday": flag(dow == 6),
             "day_sin": dsin, "day_cos": dcos}
 
 
-def next_features_sparse(hist: Column, day: dt.date) -> dict[str, Column]:
+def next_features_sparse(hist: Column, day: dt.date | Column) -> dict[str, Column]:
     """The single model's inputs for ``day`` from the latest observed values.
 
     These are forecast-time definitions: each uses values strictly before the
@@ -154,7 +158,7 @@ def next_features_sparse(hist: Column, day: dt.date) -> dict[str, Column]:
             "day_sin": cal["day_sin"], "day_cos": cal["day_cos"]}
 
 
-def next_features_dense(hist: Column, day: dt.date, is_holiday: bool,
+def next_features_dense(hist: Column, day: dt.date | Column, is_holiday: bool | Column,
                         prev_sum: Column, prev_mean: Column, prev_std: Column) -> dict[str, Column]:
     """The ensemble's inputs for ``day`` from the latest gap-filled values.
 
@@ -182,7 +186,8 @@ def next_features_dense(hist: Column, day: dt.date, is_holiday: bool,
     cal = day_features(day)
     out["DayOfMonth"] = cal["DayOfMonth"]
     out["is_sunday"] = cal["is_sunday"]
-    out["is_holiday"] = F.lit(1 if is_holiday else 0)
+    out["is_holiday"] = (is_holiday if isinstance(is_holiday, Column)
+                         else F.lit(1 if is_holiday else 0))
     out["prev_month_sum"] = prev_sum
     out["prev_month_mean"] = prev_mean
     out["prev_month_std"] = prev_std

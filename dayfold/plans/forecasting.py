@@ -71,10 +71,14 @@ def with_previous_months(state: DataFrame, dense: DataFrame, keys: Sequence[str]
     return state.join(entries, keys, "left")
 
 
-def previous_month_inputs(stats_col: Column, day: dt.date) -> tuple[Column, Column, Column]:
-    """(sum, mean, std) of the calendar month before ``day``; 0 when absent."""
-    prev = (day.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
-    key = F.lit(prev)
+def previous_month_inputs(stats_col: Column,
+                          day: dt.date | Column) -> tuple[Column, Column, Column]:
+    """(sum, mean, std) of the calendar month before ``day`` (a date or a
+    date column); 0 when absent."""
+    if isinstance(day, Column):
+        key = F.add_months(F.trunc(day, "month"), -1)
+    else:
+        key = F.lit((day.replace(day=1) - dt.timedelta(days=1)).replace(day=1))
     present = F.coalesce(F.map_contains_key(stats_col, key), F.lit(False))
     entry = F.element_at(stats_col, key)
     return tuple(F.when(present, entry[f]).otherwise(F.lit(0.0)) for f in ("sum", "mean", "std"))
