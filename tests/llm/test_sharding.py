@@ -27,10 +27,10 @@ def test_documents(spark, mid_dir):
 
 
 def test_a_group_larger_than_a_shard_fills_whole_shards(spark):
-    rows = [(i, "big" if i < 50 else f"g{i // 2}", "x") for i in range(100)] + [(None, None, "x"), (7, None, "x"), (7, None, "x")]
+    rows = [(i, "big" if i < 60 else f"g{max(i, 150) if i > 89 else i // 2}", "x") for i in range(200)] + [(None, None, "x"), (7, None, "x"), (7, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, group string, votes string")
     found = shard_linked_rows(docs, 5).collect()
     assert Counter((r["doc_id"], r["group"], r["votes"]) for r in found) == Counter(rows)
     check_places(found, 5)
-    assert len({r["shard"] for r in found if r["group"] == "big"}) <= 4
+    assert len({r["shard"] for r in found if r["group"] == "big"}) == 2
     assert shard_linked_rows(docs.limit(0), 5).count() == 0
