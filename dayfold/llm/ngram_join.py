@@ -48,11 +48,12 @@ def segment_keys(shingles: np.ndarray) -> np.ndarray:
 
     Two sets with a Jaccard similarity of 0.8 or more differ in at most a ninth
     of their summed sizes, so enough segments agree that the fullest ones of
-    each, ranked alike everywhere, have one in common.
+    each, ranked alike everywhere, have one in common. The highest-ranked key
+    comes first; near copies mostly share it.
     """
     n = len(shingles)
     keys = []
-    for band in {_band(n), _band(-(-4 * n // 5))} if n else ():
+    for band in dict.fromkeys((_band(n), _band(-(-4 * n // 5)))) if n else ():
         segments = int(SEGMENT_SURPLUS * (BAND_GROWTH ** (band + 1) / 4 + 2)) + 1
         larger = n * 5 // 4 if band == _band(n) else n
         keep = (n + larger) // 9 + 1
@@ -63,18 +64,17 @@ def segment_keys(shingles: np.ndarray) -> np.ndarray:
         parity = np.bitwise_xor.reduceat(shingles[order], heads)
         filled = np.minimum(np.diff(heads, append=n), 15).astype(np.uint64)
         key = mix(parity + mix(segment[heads] + _U(band << 32)))
-        if len(key) >= keep:
-            rank = (filled << _U(60)) | (key >> _U(4))
-            key = key[np.argpartition(rank, len(key) - keep)[len(key) - keep:]]
-        else:  # an empty segment may be the one in common
+        key = key[np.argsort((filled << _U(60)) | (key >> _U(4)))[::-1]]
+        if len(key) < keep:  # an empty segment may be the one in common
             key = np.append(key, mix(np.array([band], np.uint64)))
+        key = key[:keep]
         keys.append(key)
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        size, low, high, keys = [], [], [], []
+        size, low, high, keys = [], [], [], []  # the sets' sizes, checksums and segment keys
         for s in shingle_sets(batch["text"]):
             size.append(len(s))
             low.append(np.bitwise_xor.reduce(s))
@@ -90,48 +90,49 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "set_low", "set_high", "keys"])
 
 
-def _meet(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort by key, then text; also return the first text of each row's key."""
-    order = np.lexsort((doc, key))
-    key, doc = key[order], doc[order]
-    heads = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else []
-    return order, np.repeat(doc[heads], np.diff(np.append(heads, len(key)))) if len(key) else doc
+def _meet(key: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows sorted by key and label: which are the first of their key, their labels, the first labels."""
+    order = np.lexsort((label, key))
+    key, label = key[order], label[order]
+    lead = np.ones(len(key), bool)
+    lead[1:] = key[1:] != key[:-1]
+    heads = np.flatnonzero(lead)
+    return lead, label, np.repeat(label[heads], np.diff(np.append(heads, len(key))))
 
 
 def _offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per key and batch, and a finished edge for every further text with that key."""
+    """One row per key and batch, and a finished edge for every further label with that key.
+
+    A text is known by its first key, its label, so near copies count once.
+    """
     for batch in batches:
         lists = batch["keys"]
         key = lists.flatten().to_numpy(zero_copy_only=False)
-        doc = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False),
-                        np.diff(lists.offsets.to_numpy()))
-        order, first = _meet(key, doc)
-        key, doc = key[order], doc[order]
-        lead = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.empty(0, bool)
-        edge = ~lead & (doc != first)
-        pairs = np.unique(np.stack([doc[edge], first[edge]], 1), axis=0)
+        size = np.diff(lists.offsets.to_numpy())
+        if not len(key):
+            continue
+        label = np.repeat(key[(np.cumsum(size) - size)[size > 0]], size[size > 0])
+        lead, label, first = _meet(key, label)
+        key = np.sort(key)[lead]
+        pairs = _distinct(label, first)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([key[lead], pairs[:, 0]])),
-             pa.array(np.concatenate([doc[lead], pairs[:, 0]])),
-             pa.array(np.concatenate([doc[lead], pairs[:, 1]]))],
-            names=["key", "a", "b"])
+            [pa.array(np.concatenate([key, pairs[:, 0]])), pa.array(np.concatenate([label[lead], pairs[:, 0]])),
+             pa.array(np.concatenate([label[lead], pairs[:, 1]]))], names=["key", "a", "b"])
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between the texts of each key; all rows of a key are in one partition."""
-    table = [(b["key"].to_numpy(), b["a"].to_numpy(), b["b"].to_numpy()) for b in batches]
-    if not table:
-        return
-    key, a, b = (np.concatenate(x) for x in zip(*table, strict=True))
-    del table
-    done = a != b
-    pairs = [np.stack([a[done], b[done]], 1)]
-    key, a = key[~done], a[~done]
-    order, first = _meet(key, a)
-    a = a[order]
-    pairs.append(np.stack([a[a != first], first[a != first]], 1))
-    pairs = np.unique(np.concatenate(pairs), axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    """Edges between the labels of each key; all rows of a key are in one partition."""
+    rows = [(b["key"].to_numpy(), b["a"].to_numpy(), b["b"].to_numpy()) for b in batches]
+    if rows:
+        key, a, b = (np.concatenate(x) for x in zip(*rows, strict=True))
+        del rows
+        _, label, first = _meet(key[a == b], a[a == b])
+        pairs = _distinct(np.concatenate([a[a != b], label]), np.concatenate([b[a != b], first]))
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+
+def _distinct(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.unique(np.stack([a[a != b], b[a != b]], 1), axis=0)
 
 
 def linked(sets: list[np.ndarray]) -> np.ndarray:
@@ -226,14 +227,14 @@ def ngram_jaccard_groups(docs: DataFrame) -> DataFrame:
 
     # Equal sets are one class, represented by its smallest id.
     copies = sketches.select("doc_id", "n_shingles", "set_low", "set_high")
-    classes = (copies.where("n_shingles > 0").groupBy("n_shingles", "set_low", "set_high")
-               .agg(F.min("doc_id").alias("head")).checkpoint())
-
-    near = (sketches.select("doc_id", "keys").mapInArrow(_offer, "key long, a long, b long")
-            .repartition(_partitions(spark), "key").mapInArrow(_match, "a long, b long"))
-    clusters = connected_components(near).withColumnRenamed("component", "cluster")
-    members = (classes.select(F.col("head").alias("doc_id"), "n_shingles")
-               .join(clusters.withColumnRenamed("id", "doc_id"), "doc_id"))
+    classes = (sketches.where("n_shingles > 0").groupBy("n_shingles", "set_low", "set_high")
+               .agg(F.min("doc_id").alias("head"), F.min(F.col("keys")[0]).alias("label")).checkpoint())
+
+    near = (sketches.select("keys").mapInArrow(_offer, "key long, a long, b long")
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "key").mapInArrow(_match, "a long, b long"))
+    clusters = connected_components(near)
+    members = (classes.join(clusters, F.col("label") == F.col("id"), "left")
+               .select(F.col("head").alias("doc_id"), "n_shingles", F.coalesce("component", "label").alias("cluster")))
     crowded = members.groupBy("cluster").count().where("count > 1").select("cluster")
     blocks = _blocks(members.join(crowded, "cluster").checkpoint()).checkpoint()
     edges = (docs.join(broadcast_if_small(blocks, BROADCAST_MEMBERS), "doc_id")
@@ -255,10 +256,6 @@ def _repeated_ids(copies: DataFrame, classes: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("a"), F.col("head").alias("b")))
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document in the folder."""
     return ngram_jaccard_groups(spark.read.parquet(f"{folder}/documents.parquet"))
