@@ -35,7 +35,7 @@ LEAST_TEXTS = 3
 LEAST_WEIGHT = 1.8
 MOST_TERMS = 200_000
 # Standard deviations by which a term's count may be luck.
-CHANCE = 1.5
+CHANCE = 0.7
 # A text counts a term this often at most, so one long rant does not decide.
 MOST_PER_TEXT = 5
 PREFIXES = range(3, 9)
