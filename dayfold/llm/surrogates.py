@@ -13,20 +13,25 @@ from pyspark.sql import functions as F
 from dayfold.operators.lookup import broadcast_if_small
 from dayfold.session import checkpoint_dir
 
-# What is detected, in order of preference where patterns overlap.
-PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+# What is detected, in order of preference where patterns overlap. Words are tried
+# at their start only, and numbers where a digit, plus sign or bracket stands.
+WORD_PATTERNS = {
+    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "cloud_key": r"AKIA[0-9A-Z]{16}",
-    "secret": r"(?<=(?:password|passwd|token|secret|api_key|apikey)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)[A-Za-z0-9_+/-]{8,}",
-    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?:password|passwd|token|secret|api_key|apikey)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
+              r"[A-Za-z0-9_+/-]{8,}",
+    "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    "name": r"(?=\p{Lu}[\p{Ll}'-])(?<=(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|г-н|г-жа)\.?\s)"
+            r"\p{Lu}[\p{Ll}'-]+(?:\s\p{Lu}[\p{Ll}'-]+){0,2}",
+}
+NUMBER_PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\d)\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{8,15}(?!\d)",
-    "name": r"(?<=(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|г-н|г-жа)\.?\s)"
-            r"\p{Lu}[\p{Ll}'-]+(?:\s\p{Lu}[\p{Ll}'-]+){0,2}",
 }
-_ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+_ANY = (rf"(?<![\p{{L}}\p{{N}}._%+-])(?=[\p{{L}}\p{{N}}])(?:{'|'.join(WORD_PATTERNS.values())})"
+        rf"|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})")
 _NUMBERS = ("social", "card", "phone")
 
 # A letter is replaced by one from its own row: rows keep codes hexadecimal, names
@@ -46,7 +51,7 @@ def _kind(value: Column) -> Column:
     """The type whose pattern fits the value; context has been checked when it was found."""
     kind = F.when(value.contains("@"), "email").when(value.rlike("^AKIA[0-9A-Z]{16}$"), "cloud_key")
     for name in ("ip", "social"):
-        kind = kind.when(value.rlike(f"^(?:{PATTERNS[name]})$"), name)
+        kind = kind.when(value.rlike(f"^(?:{NUMBER_PATTERNS[name]})$"), name)
     return (kind.when(value.rlike(r"^\d(?:[ -]?\d){12,18}$"), "card").when(value.rlike(r"^[+(\d][\d ().-]*$"), "phone")
             .when(value.rlike(r"^[A-Z]{2}\d{2}[A-Z0-9 ]+$"), "iban")
             .when(value.rlike(r"^\p{Lu}[\p{Ll}'-]+(\s|$)"), "name").otherwise("secret"))
@@ -157,8 +162,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     columns = [c for c in docs.columns if c != "n_replaced"]
     docs = docs.select(*columns)
-    found = _identified(F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)))
-    mentions = (docs.where(F.col("text").rlike(_ANY)).select("doc_id", F.explode(found).alias("x"))
+    docs = docs.withColumn("_found", F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)))
+    found = _identified(F.col("_found"))
+    mentions = (docs.select("doc_id", "_found").where(F.size("_found") > 0).select("doc_id", F.explode(found).alias("x"))
                 .groupBy("doc_id", "x.identity").agg(F.min("x.value").alias("value")).checkpoint())
     redrawn = _redrawn(mentions.groupBy("identity").agg(F.min("value").alias("value")).checkpoint(), key)
     draws = (mentions.join(redrawn, "identity").groupBy(F.col("doc_id").alias("_doc"))
@@ -167,8 +173,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     between = F.split("text", _ANY, -1)
     new = surrogates(found, key, lambda identity: F.coalesce(F.element_at("_draws", identity), F.lit(0)))
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = F.when(F.col("text").rlike(_ANY), joined).otherwise(F.col("text"))
-    count = F.when(F.col("text").rlike(_ANY), F.size(found)).otherwise(0)
+    changed = F.when(F.size("_found") > 0, joined).otherwise(F.col("text"))
+    count = F.greatest(F.coalesce(F.size("_found"), F.lit(0)), F.lit(0))
     return docs.select(*[changed.alias(c) if c == "text" else c for c in columns], count.alias("n_replaced"))
 
 
