@@ -192,7 +192,7 @@ FROM hist GROUP BY 1
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str,
-                              relative_error: float = 0.02) -> DataFrame:
+                              sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct buying customers and exact kept lines per item and month.
 
     HyperLogLog sketches merge map-side, so a hot item costs one sketch per
@@ -200,7 +200,8 @@ def approx_distinct_customers(spark: SparkSession, folder: str,
     """
     kept = cleaned_lines(spark, folder)
     return (kept.groupBy("ItemKey", month_start(F.col("Date")).alias("YearMonth"))
-            .agg(F.approx_count_distinct("CustomerKey", relative_error).alias("customers"),
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("CustomerKey", sketch_bits)), F.lit(0))
+                 .alias("customers"),
                  F.count(F.lit(1)).alias("lines")))
 
 

@@ -12,26 +12,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.operators.series import HISTORY_END, date_lit
 from dayfold.plans.common import cleaned_lines
 from dayfold.plans.demand import CLEAN_LINES_CTE, monthly_sales_amount
 from dayfold.plans.modelling import recursive_forecast_ensemble
-from dayfold.session import checkpoint_dir
 from dayfold.sources.schemas import FORECAST_TABLE_SCHEMA
 from dayfold.sources.sinks import ensure_table
 
 # Name of the warehouse table the monthly forecast replaces.
-FORECAST_TABLE = "FORECAST_SALEINVOICE_2025"
+FORECAST_TABLE = "monthly_sales_forecast"
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """A stable shared folder for catalog table ``name``."""
-    root = spark.conf.get("spark.dayfold.output.dir", None) or os.path.join(
-        checkpoint_dir(spark), "outputs")
-    return os.path.join(root, "tables", name)
+    """The folder of catalog table ``name``, the same in every session: in the output root or the warehouse."""
+    root = spark.conf.get("spark.dayfold.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return os.path.join(root, "dayfold_tables", name)
 
 
 def replace_forecast_table(spark: SparkSession, rows: DataFrame,
@@ -64,23 +62,24 @@ def monthly_customer_item_forecast(item_forecast: DataFrame, lines: DataFrame,
                                    window_end=HISTORY_END, window_days: int = 90) -> DataFrame:
     """Spread each item's daily quantity forecast to customers as monthly amounts.
 
-    Over the last ``window_days`` of history, each customer's share of the
-    item's quantity and the item's average US-dollar price per unit are
-    measured; a customer's monthly forecast amount is the item's forecast
-    quantity for the month times its share times the price. Items without
-    sales in the window get no rows.
+    Each customer's share of the item's quantity and the item's average
+    US-dollar price per unit come from the sales of the last ``window_days``
+    days up to the item's own last sale, so an item that has rested keeps its
+    customers. Credit lines are left out, which keeps shares and prices
+    positive. A customer's amount is the item's forecast quantity for the
+    month times share and price; an item's shares sum to one.
     """
     end = date_lit(window_end)
-    recent = lines.filter(F.col("CustomerKey").isNotNull()
-                          & (F.col("Date") > F.date_sub(end, window_days)) & (F.col("Date") <= end))
-    per_customer = recent.groupBy("ItemKey", "CustomerKey").agg(
-        F.sum(F.coalesce("Quantity", F.lit(0.0))).alias("_q"),
-        F.sum(F.coalesce("AmountUsd", F.lit(0.0))).alias("_a"))
-    w = Window.partitionBy("ItemKey")
-    shares = per_customer.select(
-        "ItemKey", "CustomerKey",
-        F.try_divide(F.col("_q"), F.sum("_q").over(w)).alias("_share"),
-        F.try_divide(F.sum("_a").over(w), F.sum("_q").over(w)).alias("_price"))
+    sales = lines.filter(F.col("CustomerKey").isNotNull() & (F.col("Quantity") > 0)
+                         & (F.col("AmountUsd") > 0) & (F.col("Date") <= end))
+    last = sales.groupBy("ItemKey").agg(F.max("Date").alias("_last"))
+    per_customer = (sales.join(last, "ItemKey").filter(F.col("Date") > F.date_sub("_last", window_days))
+                    .groupBy("ItemKey", "CustomerKey")
+                    .agg(F.sum("Quantity").alias("_q"), F.sum("AmountUsd").alias("_a")))
+    totals = per_customer.groupBy("ItemKey").agg(
+        F.sum("_q").alias("_item_q"), (F.sum("_a") / F.sum("_q")).alias("_price"))
+    shares = per_customer.join(totals, "ItemKey").select(
+        "ItemKey", "CustomerKey", (F.col("_q") / F.col("_item_q")).alias("_share"), "_price")
     monthly = (item_forecast.groupBy("ItemKey", F.date_format("Date", "yyyyMM").alias("YearMonth"))
                .agg(F.sum("Quantity").alias("_fq")))
     joined = monthly.join(shares, "ItemKey")

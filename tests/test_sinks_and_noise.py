@@ -70,7 +70,9 @@ def test_approx_quantiles_rank_tolerance(spark, small_dir):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
 
 
-def test_approx_distinct_customers_within_ten_percent(spark, small_dir):
+@pytest.mark.parametrize("scale", ["small_dir", "mid_dir"])
+def test_approx_distinct_customers_within_ten_percent(spark, scale, request):
+    small_dir = request.getfixturevalue(scale)
     approx = demand.approx_distinct_customers(spark, small_dir)
     from dayfold.plans.common import cleaned_lines
     exact = (cleaned_lines(spark, small_dir)
