@@ -137,27 +137,32 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
 
 
-def _term_counts(text: str) -> Counter[str]:
-    counts: Counter[str] = Counter()
-    for word, times in Counter(_WORD.findall(text.lower())).items():
-        counts[word] += times
-        for n in PREFIXES:
-            if len(word) > n:
-                counts[word[:n] + "*"] += times
-    return counts
+def _terms(word: str) -> list[str]:
+    """The word and its beginnings, written "abc*"."""
+    return [word, *(word[:n] + "*" for n in PREFIXES if len(word) > n)]
 
 
 def _count_terms(texts: DataFrame, only: frozenset[str] | None) -> DataFrame:
     """In how many texts each term occurs, and how often; the empty term counts all words."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, times = Counter(), Counter()
+        known: dict[str, list[str]] = {}  # the counted terms of words seen before
         for batch in batches:
             for text in batch["text"].to_pylist():
-                counts = _term_counts(text or "")
-                times[""] += sum(n for term, n in counts.items() if term[-1] != "*")
-                for term in counts if only is None else counts.keys() & only:
-                    found[term] += 1
-                    times[term] += min(counts[term], MOST_PER_TEXT)
+                words = Counter(_WORD.findall((text or "").lower()))
+                times[""] += words.total()
+                here: Counter[str] = Counter()
+                for word, n in words.items():
+                    terms = known.get(word)
+                    if terms is None:
+                        if len(known) > REMEMBERED_WORDS:
+                            known.clear()
+                        terms = known[word] = [t for t in _terms(word) if only is None or t in only]
+                    for term in terms:
+                        here[term] += n
+                found.update(here.keys())
+                for term, n in here.items():
+                    times[term] += min(n, MOST_PER_TEXT)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(times), pa.string()), pa.array([found[t] for t in times], pa.int64()),
              pa.array(list(times.values()), pa.int64())], names=["term", "texts", "times"])
