@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from dayfold.plans import demand, evaluation, features, forecasting, lines, modelling, streams
-from dayfold.plans import warehouse
+from dayfold.plans import demand, evaluation, features, forecasting, lines, modelling, pooled
+from dayfold.plans import streams, warehouse
 from dayfold.session import build_session
 
-MODULES = (lines, demand, features, evaluation, forecasting, modelling, streams, warehouse)
+MODULES = (lines, demand, features, evaluation, forecasting, modelling, pooled, streams, warehouse)
 
 
 def jobs() -> dict:

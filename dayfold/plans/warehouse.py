@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from dayfold.operators.series import HISTORY_END, date_lit
 from dayfold.plans.common import cleaned_lines
 from dayfold.plans.demand import CLEAN_LINES_CTE, monthly_sales_amount
-from dayfold.plans.modelling import recursive_forecast_ensemble
+from dayfold.plans.pooled import pooled_model_scaled_by_series
 from dayfold.sources.schemas import FORECAST_TABLE_SCHEMA
 from dayfold.sources.sinks import ensure_table
 
@@ -90,8 +90,6 @@ def monthly_customer_item_forecast(item_forecast: DataFrame, lines: DataFrame,
 
 def monthly_forecast_table_write(spark: SparkSession, folder: str,
                                  name: str = FORECAST_TABLE) -> DataFrame:
-    """Forecast monthly customer-item amounts from the ensemble and replace the table."""
-    item_forecast = recursive_forecast_ensemble(spark, folder).select(
-        "ItemKey", "Date", F.col("Quantity").cast("double"))
-    rows = monthly_customer_item_forecast(item_forecast, cleaned_lines(spark, folder))
+    """Forecast monthly customer-item amounts from the pooled model and replace the table."""
+    rows = monthly_customer_item_forecast(pooled_model_scaled_by_series(spark, folder), cleaned_lines(spark, folder))
     return replace_forecast_table(spark, rows, name)
