@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dayfold.operators.lookup import broadcast_if_small
 
@@ -29,6 +30,10 @@ RULE_REASONS = ("missing_item", "missing_sales_rep", "zero_amount", "currency",
                 "missing_date")
 
 
+# Types whose values an aggregate can update in place.
+FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
 def latest_versions(lines: DataFrame, key: str = "InvoiceLineKey",
                     version: str = "LoadedAt") -> DataFrame:
     """Keep, for each line key, its row with the latest load time.
@@ -37,9 +42,15 @@ def latest_versions(lines: DataFrame, key: str = "InvoiceLineKey",
     them stands for the line. This is an aggregate rather than a window:
     each task first reduces its rows to one per key, so even a key (or a
     batch of copies) holding a large share of all rows reaches the shuffle
-    as one row per task.
+    as one row per task. Columns of fixed width are picked one by one, which
+    Spark can do by hashing; with text among them whole rows are picked, after
+    a sort.
     """
     others = [c for c in lines.columns if c not in (key, version)]
+    if all(isinstance(lines.schema[c].dataType, FIXED_WIDTH) for c in others):
+        return lines.groupBy(key).agg(
+            F.max(version).alias(version),
+            *[F.max_by(c, version).alias(c) for c in others]).select(*lines.columns)
     packed = F.struct(F.col(version).alias(version), *[F.col(c) for c in others])
     latest = lines.groupBy(key).agg(F.max_by(packed, F.col(version)).alias("_row"))
     return latest.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c)
@@ -138,7 +149,11 @@ def clean_lines(lines: DataFrame, rates: DataFrame,
     ``OriginalCurrency``, and relabels ``CurrencyCode`` as USD. ``items``
     optionally restricts the result to a list of items.
     """
-    current = latest_versions(lines.select(*columns))
+    accepted = F.array(*map(F.lit, codes))
+    # Only the place of a line's code in the list goes through the shuffle: 0 or null if not accepted.
+    current = latest_versions(lines.select(*columns).withColumn(
+        "CurrencyCode", F.array_position(accepted, F.col("CurrencyCode")).cast("int")))
+    current = current.withColumn("CurrencyCode", F.get(accepted, F.col("CurrencyCode") - 1))
     kept = current.filter(passes_rules(codes))
     if items is not None:
         kept = select_items(kept, items)
