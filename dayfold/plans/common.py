@@ -8,10 +8,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from dayfold.operators.cleaning import clean_lines
-from dayfold.operators.series import daily_demand, fill_calendar, history_range
+from dayfold.operators.series import (
+    HISTORY_END,
+    HISTORY_START,
+    DateLike,
+    daily_demand,
+    fill_calendar,
+    history_range,
+)
 from dayfold.session import checkpoint_dir
 from dayfold.sources.tables import Tables
 
+# First and last day of the history that models learn from.
+History = tuple[DateLike, DateLike]
+HISTORY: History = (HISTORY_START, HISTORY_END)
+
 # The two items the item-selection job keeps: the busiest item and a
 # second, ordinary one.
 SELECTED_ITEMS = (5700000101, 5700000114)
@@ -28,14 +39,14 @@ def item_daily(spark: SparkSession, folder: str) -> DataFrame:
     return daily_demand(cleaned_lines(spark, folder), ["ItemKey"])
 
 
-def item_history(spark: SparkSession, folder: str) -> DataFrame:
+def item_history(spark: SparkSession, folder: str, history: History = HISTORY) -> DataFrame:
     """Daily item series restricted to the modelling history window."""
-    return history_range(item_daily(spark, folder))
+    return history_range(item_daily(spark, folder), *history)
 
 
-def item_dense(spark: SparkSession, folder: str) -> DataFrame:
+def item_dense(spark: SparkSession, folder: str, history: History = HISTORY) -> DataFrame:
     """Gap-filled daily item series over the history window."""
-    return fill_calendar(item_history(spark, folder), ["ItemKey"])
+    return fill_calendar(item_history(spark, folder, history), ["ItemKey"])
 
 
 def output_dir(spark: SparkSession, job: str) -> str:

@@ -33,19 +33,20 @@ from dayfold.operators.features import (
     sparse_features,
     volatility,
 )
-from dayfold.plans.common import item_dense, item_history, output_dir
+from dayfold.plans.common import HISTORY, History, item_dense, item_history, output_dir
 from dayfold.plans.demand import DAILY_CTE, DENSE_CTE, PREV_MONTH_CTE
 from dayfold.sources.sinks import read_csv, write_csv
 from dayfold.sources.tables import Tables
 
 
-def item_sparse_features(spark: SparkSession, folder: str, offset: int = 0) -> DataFrame:
-    return sparse_features(item_history(spark, folder), ["ItemKey"], offset=offset)
+def item_sparse_features(spark: SparkSession, folder: str, offset: int = 0,
+                         history: History = HISTORY) -> DataFrame:
+    return sparse_features(item_history(spark, folder, history), ["ItemKey"], offset=offset)
 
 
-def item_dense_features(spark: SparkSession, folder: str) -> DataFrame:
+def item_dense_features(spark: SparkSession, folder: str, history: History = HISTORY) -> DataFrame:
     holidays = Tables(spark, folder).public_holidays()
-    return dense_features(item_dense(spark, folder), holidays, ["ItemKey"])
+    return dense_features(item_dense(spark, folder, history), holidays, ["ItemKey"])
 
 
 def sparse_feature_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
