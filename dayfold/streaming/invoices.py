@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,12 @@ from dayfold.sources.schemas import INVOICE_COLUMNS, INVOICE_LINES_SCHEMA
 from dayfold.sources.tables import nan_to_null
 from dayfold.streaming.snapshots import SnapshotStore
 
+# Current lines are kept in blocks of this many consecutive line keys. A batch
+# rewrites only the blocks it has lines of: the newest, and those of corrected lines.
+BLOCK_KEYS = 8_000_000
+# Files that a full block is written in.
+BLOCK_FILES = 8
+
 DAILY_STATE_SCHEMA = T.StructType([
     T.StructField("ItemKey", T.LongType()), T.StructField("Date", T.DateType()),
     T.StructField("Quantity", T.DoubleType()), T.StructField("lines", T.LongType()),
@@ -46,6 +52,20 @@ def merge_lines(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(current.unionByName(batch)).select(*INVOICE_COLUMNS)
 
 
+def _block(block_keys: int) -> Column:
+    return F.floor(F.col("InvoiceLineKey") / F.lit(block_keys)).cast("long")
+
+
+def touched_blocks(batch: DataFrame, block_keys: int) -> set[int]:
+    """The blocks that the lines of ``batch`` belong to."""
+    return {r[0] for r in batch.select(_block(block_keys)).distinct().collect()}
+
+
+def _write_lines(store: SnapshotStore, version: int, lines: DataFrame, block_keys: int) -> None:
+    lines = lines.withColumn("block", _block(block_keys))
+    store.write_blocks("lines", version, lines.repartition("block", F.pmod("InvoiceLineKey", F.lit(BLOCK_FILES))))
+
+
 def _contributions(lines: DataFrame, sign: float, codes: Sequence[str]) -> DataFrame:
     kept = lines.filter(passes_rules(codes))
     return kept.select("ItemKey", F.to_date("InvoiceDate").alias("Date"),
@@ -92,7 +112,8 @@ def _run(stream: DataFrame, checkpoint: str, handler) -> None:
 
 
 def upsert_invoice_lines(spark: SparkSession, source: str, target: str,
-                         files_per_batch: int | None = None) -> SnapshotStore:
+                         files_per_batch: int | None = None,
+                         block_keys: int = BLOCK_KEYS) -> SnapshotStore:
     """Stream ``source`` and upsert every batch into the current-lines table at ``target``."""
     store = SnapshotStore(spark, target)
 
@@ -100,9 +121,12 @@ def upsert_invoice_lines(spark: SparkSession, source: str, target: str,
         done = store.committed_version()
         if done is not None and batch_id <= done:
             return
-        current = store.read("lines", INVOICE_LINES_SCHEMA, done)
-        store.write("lines", batch_id, merge_lines(current, batch))
-        store.commit(batch_id)
+        batch = batch.persist()
+        blocks = touched_blocks(batch, block_keys)
+        current = store.read_blocks("lines", INVOICE_LINES_SCHEMA, done, blocks)
+        _write_lines(store, batch_id, merge_lines(current, batch), block_keys)
+        store.commit(batch_id, blocks)
+        batch.unpersist()
 
     _run(read_invoice_stream(spark, source, files_per_batch),
          os.path.join(target, "_stream_checkpoint"), handle)
@@ -111,7 +135,8 @@ def upsert_invoice_lines(spark: SparkSession, source: str, target: str,
 
 def stream_daily_demand(spark: SparkSession, source: str, target: str,
                         files_per_batch: int | None = None,
-                        codes: Sequence[str] = ACCEPTED_CURRENCIES) -> SnapshotStore:
+                        codes: Sequence[str] = ACCEPTED_CURRENCIES,
+                        block_keys: int = BLOCK_KEYS) -> SnapshotStore:
     """Stream ``source`` and keep daily demand per item current at ``target``.
 
     Each batch updates the stored totals by the quantities it adds and the
@@ -123,13 +148,14 @@ def stream_daily_demand(spark: SparkSession, source: str, target: str,
         done = store.committed_version()
         if done is not None and batch_id <= done:
             return
-        lines = store.read("lines", INVOICE_LINES_SCHEMA, done)
-        daily = store.read("daily", DAILY_STATE_SCHEMA, done)
         batch = batch.persist()
+        blocks = touched_blocks(batch, block_keys)
+        lines = store.read_blocks("lines", INVOICE_LINES_SCHEMA, done, blocks)
+        daily = store.read("daily", DAILY_STATE_SCHEMA, done)
         changes = daily_changes(lines, batch, codes)
         store.write("daily", batch_id, apply_changes(daily, changes))
-        store.write("lines", batch_id, merge_lines(lines, batch))
-        store.commit(batch_id)
+        _write_lines(store, batch_id, merge_lines(lines, batch), block_keys)
+        store.commit(batch_id, blocks)
         batch.unpersist()
 
     _run(read_invoice_stream(spark, source, files_per_batch),
@@ -138,7 +164,7 @@ def stream_daily_demand(spark: SparkSession, source: str, target: str,
 
 
 def current_lines(store: SnapshotStore) -> DataFrame:
-    return store.read("lines", INVOICE_LINES_SCHEMA)
+    return store.read_blocks("lines", INVOICE_LINES_SCHEMA)
 
 
 def current_daily_demand(store: SnapshotStore) -> DataFrame:

@@ -54,6 +54,24 @@ def test_upsert_stop_and_restart(spark, small_dir):
     assert_same(current_lines(store), INCREMENTAL_INVOICE_UPSERT_SQL, small_dir)
 
 
+def test_upsert_rewrites_only_the_blocks_of_its_lines(spark, small_dir, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    lines = Tables(spark, small_dir).invoice_lines()
+    lines.write.parquet(landing)
+    low, high = lines.agg(F.min("InvoiceLineKey"), F.max("InvoiceLineKey")).first()
+    size = (high - low) // 10 + 1
+    before = current_lines(upsert_invoice_lines(spark, landing, target, block_keys=size)).count()
+    fixed = lines.filter(F.col("InvoiceLineKey") == low).limit(1).withColumn(
+        "LoadedAt", F.lit("2030-01-01").cast("timestamp_ntz")).withColumn("Quantity", F.lit(-7.0))
+    fixed.write.mode("append").parquet(landing)
+    store = upsert_invoice_lines(spark, landing, target, block_keys=size)
+    blocks = [n for n in os.listdir(store.path("lines", 1)) if n.startswith("block=")]
+    assert blocks == [f"block={low // size}"]
+    assert len([n for n in os.listdir(store.path("lines", 0)) if n.startswith("block=")]) > 5
+    assert current_lines(store).count() == before
+    assert [r["Quantity"] for r in current_lines(store).filter(F.col("InvoiceLineKey") == low).collect()] == [-7.0]
+
+
 def test_daily_totals_stop_and_restart(spark, small_dir):
     paths = _landing_files(spark, small_dir)
     work = tempfile.mkdtemp(prefix="run-daily-")
