@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from dayfold.plans import demand, evaluation, features, forecasting, lines, streams, warehouse
+from dayfold.plans import demand, evaluation, features, forecasting, lines, revisions, streams, warehouse
 from oracle import assert_same
 
 CASES = [
@@ -26,6 +26,7 @@ CASES = [
     (demand.customer_item_dense_series, demand.CUSTOMER_ITEM_DENSE_SERIES_SQL),
     (demand.demand_by_item_group, demand.DEMAND_BY_ITEM_GROUP_SQL),
     (demand.series_coverage_job, demand.SERIES_COVERAGE_SQL),
+    (revisions.demand_revisions, revisions.DEMAND_REVISIONS_SQL),
     (demand.monthly_stats_job, demand.MONTHLY_STATS_SQL),
     (demand.previous_month_features_job, demand.PREVIOUS_MONTH_FEATURES_SQL),
     (demand.previous_month_lookup_job, demand.PREVIOUS_MONTH_LOOKUP_SQL),
