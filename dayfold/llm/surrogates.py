@@ -18,7 +18,7 @@ from dayfold.session import checkpoint_dir
 WORD_PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "cloud_key": r"AKIA[0-9A-Z]{16}",
-    "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?:password|passwd|token|secret|api_key|apikey)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
+    "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?i:password|passwd|token|secret|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
               r"[A-Za-z0-9_+/-]{8,}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "name": r"(?=\p{Lu}[\p{Ll}'-])(?<=(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|г-н|г-жа)\.?\s)"
