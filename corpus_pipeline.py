@@ -20,8 +20,10 @@ from dayfold.plans.common import output_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose quality score is too low."""
+    """Drop documents whose quality score is too low; without labels to learn from, keep all."""
     model = quality.fit_quality(training_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality"))
+    if not model.fitted:
+        return docs
     scored = quality.add_scores(docs, model, "_score")
     return scored.where(F.col("_score") >= quality.ACCEPTED_SCORE).drop("_score")
 

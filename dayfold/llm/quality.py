@@ -56,7 +56,10 @@ def statistics(text: str) -> list[float]:
 
 @dataclass
 class QualityModel:
-    """Fitted scaling, random features, ridge weights and calibration curve."""
+    """Fitted scaling, random features, ridge weights and calibration curve.
+
+    ``fitted`` tells whether there were labelled rows to learn from.
+    """
 
     center: np.ndarray
     spread: np.ndarray
@@ -65,6 +68,7 @@ class QualityModel:
     weights: np.ndarray
     knots: np.ndarray
     levels: np.ndarray
+    fitted: bool = True
 
     def features(self, stats: np.ndarray) -> np.ndarray:
         scaled = np.clip((stats - self.center) / self.spread, -8, 8)
@@ -115,7 +119,7 @@ def fit_quality(labelled: DataFrame, seed: int = 7) -> QualityModel:
     model = QualityModel(center, spread, rng.normal(size=(width, FOURIER_FEATURES)) / KERNEL_WIDTH,
                          rng.uniform(0, 2 * np.pi, FOURIER_FEATURES), np.zeros(0), np.zeros(1), np.full(1, 0.5))
     if not moments:
-        model.weights = np.zeros(FOURIER_FEATURES + width + 1)
+        model.weights, model.fitted = np.zeros(FOURIER_FEATURES + width + 1), False
         return model
     size = FOURIER_FEATURES + width + 1
 
