@@ -34,13 +34,24 @@ _ANY = (rf"(?<![\p{{L}}\p{{N}}._%+-])(?=[\p{{L}}\p{{N}}])(?:{'|'.join(WORD_PATTE
         rf"|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})")
 _NUMBERS = ("social", "card", "phone")
 
-# A letter is replaced by one from its own row: rows keep codes hexadecimal, names
-# pronounceable and every script its own.
-_CODE_ROWS = ("0123456789", "abcdef", "ghijklmnopqrstuvwxyz")
-_NAME_ROWS = ("aeiou", "bcdfghjklmnprstvz", "аеиоу", "бвгдзклмнпрст", "αεηιου", "βγδζθκλμνπρστ")
+# A letter is replaced by one from the row of the first class it is in: rows keep codes
+# hexadecimal, names pronounceable and common scripts their own. Every letter and digit
+# is in some class.
+_SCRIPT_ROWS = {
+    r"\p{IsCyrillic}": "бвгдзклмнпрст", r"\p{IsGreek}": "βγδζθκλμνπρστ", r"\p{IsHan}": "安白成东方高光海和华江金林明平清山石文小新星雪永玉云",
+    r"\p{IsHiragana}": "かきくけこさしすせそたちつてとなにの", r"\p{IsKatakana}": "カキクケコサシスセソタチツテトナニノ",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하", r"\p{IsArabic}": "بتجحدرسعفقكلمنهوي", r"\p{IsHebrew}": "אבגדהזחטילמנספקרשת",
+    r"\p{IsDevanagari}": "कखगघचजतदनपबमरलवसह", r"\p{IsArmenian}": "բգդզլկհմնպստր", r"\p{IsGeorgian}": "ბგდვზთკლმნპრსტ",
+}
+_CODE_ROWS = {r"\p{N}": "0123456789", "[a-f]": "abcdef", r"[аеёиоуыэюя]": "аеиоу", **_SCRIPT_ROWS, r"\p{L}": "ghijklmnopqrstuvwxyz"}
+_NAME_ROWS = {"[aeiouyà-æè-ïò-öø-ýÿāăąēĕėęěĩīĭįıōŏőœũūŭůűų]": "aeiou", r"[аеёиоуыэюяіїє]": "аеиоу", "[αεηιουωάέήίόύώ]": "αεηιου",
+              **_SCRIPT_ROWS, r"\p{L}": "bcdfghjklmnprstvz"}
 
-# A surrogate that is taken is drawn again, this often at most.
-MOST_DRAWS = 20
+# A surrogate that is taken is drawn again, and grows by a step every so many draws, so
+# that there is always another one. Addresses of machines, identity and card numbers have
+# a fixed length; if all of those are taken, the run stops.
+DRAWS_PER_LENGTH = 3
+MOST_DRAWS = 200
 
 
 def _draw(seed: Column, place: Column, among: int) -> Column:
@@ -74,7 +85,8 @@ def _identified(values: Column) -> Column:
 
 def _digits(x: Column) -> Column:
     """New digits of a number, keeping its country code or card issuer and a valid card checksum."""
-    old, length, card = x["identity"], F.length(x["identity"]), x["kind"] == "card"
+    old, card = F.regexp_replace(x["value"], r"\D", ""), x["kind"] == "card"
+    length = F.length(old)
     kept = F.when(card, 1).otherwise(F.greatest(length - 10, F.lit(0)))
     new = F.transform(F.sequence(F.lit(1), length - F.when(card, 1).otherwise(0)), lambda i: F.when(
         i <= kept, F.substr(old, i, F.lit(1)).cast("int")).when(
@@ -97,10 +109,10 @@ def _number(x: Column) -> Column:
             F.substr(x["value"], F.lit(1), i + 1), r"\D", ""))).cast("string")).otherwise(c)), "")
 
 
-def _letters(x: Column, rows: tuple[str, ...], kept: str) -> Column:
+def _letters(x: Column, rows: dict[str, str], kept: str) -> Column:
     """Redraw letters and digits from their rows, keeping case and the places where ``kept`` matches."""
     def redraw(c: Column, i: Column) -> Column:
-        row = F.coalesce(*[F.when(F.lit(row).contains(F.lower(c)), row) for row in rows])
+        row = F.coalesce(*[F.when(F.lower(c).rlike(letters), row) for letters, row in rows.items()])
         new = F.substr(row, F.pmod(F.xxhash64(x["seed"], i), F.length(row)).cast("int") + 1, F.lit(1))
         new = F.when(c != F.lower(c), F.upper(new)).otherwise(new)
         return F.when((c == "") | F.substr(x["value"], i + 1).rlike(f"^(?:{kept})"), c).otherwise(F.coalesce(new, c))
@@ -108,21 +120,36 @@ def _letters(x: Column, rows: tuple[str, ...], kept: str) -> Column:
     return F.array_join(F.transform(F.split(x["value"], ""), redraw), "")
 
 
+def _grown(x: Column) -> Column:
+    """The value with more characters to redraw, the more often it has been drawn.
+
+    Names grow by syllables like their first one, phone numbers by digits at the end.
+    """
+    value, steps = x["value"], F.floor(x["draw"] / DRAWS_PER_LENGTH).cast("int")
+    first, second = F.substr(value, F.lit(1), F.lit(1)), F.substr(value, F.lit(2), F.lit(1))
+    name = F.concat(first, F.repeat(F.concat(second, F.when(second == F.upper(second), first).otherwise(F.lower(first))), steps),
+                    F.substr(value, F.lit(2)))
+    return (F.when((steps == 0) | x["kind"].isin("ip", "social", "card", "cloud_key"), value)
+            .when(x["kind"] == "name", name).when(x["kind"] == "phone", F.concat(value, F.repeat(F.lit("0"), steps)))
+            .otherwise(F.concat(F.repeat(first, steps), value)))
+
+
 def surrogates(identified: Column, key: str, draw) -> Column:
     """Surrogates of an array of identified values; ``draw`` numbers the attempt for an identity.
 
     Addresses keep their top-level domain, account and cloud keys their prefix,
-    and names the last letter of each word, which carries their gender.
+    and names their last letter, which carries their gender.
     """
-    items = _with(identified, "seed", lambda x: F.sha2(F.concat_ws(
-        "\n", F.lit(key), draw(x["identity"]).cast("string"), x["identity"]), 256))
+    items = _with(identified, "draw", lambda x: draw(x["identity"]))
+    items = _with(items, "seed", lambda x: F.sha2(F.concat_ws("\n", F.lit(key), x["draw"].cast("string"), x["identity"]), 256))
+    items = _with(items, "value", _grown)
     items = _with(_with(items, "digits", _digits), "digits", _checked)
 
     def replaced(x: Column) -> Column:
         kind = x["kind"]
         address = F.concat_ws(".", *[(_draw(x["seed"], F.lit(i), 254 if i else 223) + 1).cast("string") for i in range(4)])
         return (F.when(kind == "ip", address).when(kind.isin(*_NUMBERS), _number(x))
-                .when(kind == "name", _letters(x, _NAME_ROWS, r".(?!\p{L})"))
+                .when(kind == "name", _letters(x, _NAME_ROWS, r"\p{L}$"))
                 .when(kind == "email", _letters(x, _CODE_ROWS, r"[^.@]*$"))
                 .when(kind == "cloud_key", _letters(x, _CODE_ROWS, r".{17,}$"))
                 .otherwise(_letters(x, _CODE_ROWS, r"(?!.)[^\s\S]")))
@@ -134,21 +161,22 @@ def _redrawn(values: DataFrame, key: str) -> DataFrame:
     """Identities whose first surrogate is taken, with the draw that gives them one of their own.
 
     ``values`` has one ``value`` for each ``identity``. A surrogate is taken if it is
-    some other value found in the texts or the surrogate of one.
+    a value found in the texts, its own included, or the surrogate of another one.
     """
-    drawn = values.withColumn("draw", F.lit(0))
-    for _ in range(MOST_DRAWS):
-        named = (drawn.withColumn("new", surrogates(_identified(F.array("value")), key, lambda _: F.col("draw")))
-                 .select("identity", "draw", _identified(F.col("new"))[0]["identity"].alias("new")).checkpoint())
-        first = named.groupBy("new").agg(F.min(F.struct("draw", "identity")).alias("owner"), F.count("*").alias("n"))
-        twice = named.join(first.where("n > 1"), "new").where("identity <> owner.identity").select("identity")
-        real = named.join(values.select(F.col("identity").alias("new")), "new", "left_semi").select("identity")
-        taken = twice.union(real).distinct().withColumn("again", F.lit(1)).checkpoint()
-        if taken.isEmpty():
-            break
-        drawn = (drawn.join(taken, "identity", "left").select(
-            "identity", "value", (F.col("draw") + F.coalesce("again", F.lit(0))).alias("draw")).checkpoint())
-    return drawn.where("draw > 0").select("identity", "draw")
+    real = values.select(F.col("identity").alias("new"))
+    left, owned = values, None
+    for draw in range(MOST_DRAWS):
+        new = surrogates(_identified(F.array("value")), key, lambda _, draw=draw: F.lit(draw))
+        drawn = left.select("identity", "value", _identified(new)[0]["identity"].alias("new")).checkpoint()
+        free = drawn.join(real, "new", "left_anti")
+        if owned is not None:
+            free = free.join(owned, "new", "left_anti")
+        settled = free.groupBy("new").agg(F.min("identity").alias("identity")).withColumn("draw", F.lit(draw))
+        owned = (settled if owned is None else owned.unionByName(settled)).checkpoint()
+        left = drawn.join(owned.select("identity"), "identity", "left_anti").select("identity", "value").checkpoint()
+        if left.isEmpty():
+            return owned.where("draw > 0").select("identity", "draw")
+    raise ValueError(f"No free surrogate for {left.count()} values after {MOST_DRAWS} draws")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
