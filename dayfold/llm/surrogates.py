@@ -21,8 +21,6 @@ WORD_PATTERNS = {
     "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?i:password|passwd|token|secret|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
               r"[A-Za-z0-9_+/-]{8,}",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "name": r"(?=\p{Lu}[\p{Ll}'-])(?<=(?<!\p{L})(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|г-н|г-жа)\.?\s)"
-            r"\p{Lu}[\p{Ll}'-]+(?:\s\p{Lu}[\p{Ll}'-]+){0,2}",
 }
 NUMBER_PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
@@ -34,6 +32,12 @@ _ANY = (rf"(?<![\p{{L}}\p{{N}}._%+-])(?=[\p{{L}}\p{{N}}])(?:{'|'.join(WORD_PATTE
         rf"|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})")
 _NUMBERS = ("social", "card", "phone")
 
+# People are found by their title. Each part of a name is a value of its own, which is
+# then looked for in the whole document.
+_TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|г-н|г-жа)"
+_NAME_PART = rf"(?!{_TITLE}(?!\p{{L}}))\p{{Lu}}(?=[\p{{Ll}}'’-])(?:['’-]?(?!(?<=['’])s(?!\p{{L}}))\p{{L}})+"
+_TITLED_NAME = rf"(?<!\p{{L}}){_TITLE}\.?\s({_NAME_PART}(?:\s{_NAME_PART}){{0,2}})"
+
 # A letter is replaced by one from the row of the first class it is in: rows keep codes
 # hexadecimal, names pronounceable and common scripts their own. Every letter and digit
 # is in some class.
@@ -65,7 +69,21 @@ def _kind(value: Column) -> Column:
         kind = kind.when(value.rlike(f"^(?:{NUMBER_PATTERNS[name]})$"), name)
     return (kind.when(value.rlike(r"^\d(?:[ -]?\d){12,18}$"), "card").when(value.rlike(r"^[+(\d][\d ().-]*$"), "phone")
             .when(value.rlike(r"^[A-Z]{2}\d{2}[A-Z0-9 ]+$"), "iban")
-            .when(value.rlike(r"^\p{Lu}[\p{Ll}'-]+(\s|$)"), "name").otherwise("secret"))
+            .when(value.rlike(r"^\p{Lu}(?:['’-]?\p{L})+$"), "name").otherwise("secret"))
+
+
+def _name_parts(text: Column) -> Column:
+    """The name parts of the people that a text mentions by title, as alternatives of a pattern."""
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TITLED_NAME), F.lit(1)), lambda x: F.split(x, r"\s")))
+    # In descending order a longer part comes before its own beginning.
+    return F.coalesce(F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|"), F.lit(""))
+
+
+def _pattern(parts: Column, whole: bool = False) -> Column:
+    """What to replace: any personal data and the given name parts, each alone or as ``whole`` names."""
+    part = F.concat(F.lit(r"(?=\p{Lu})(?iu:"), parts, F.lit(r")(?!\p{L})"))
+    name = F.concat(part, F.lit(r"(?:\s"), part, F.lit(")*+")) if whole else part
+    return F.when(parts != "", F.concat(F.lit(_ANY + r"|(?=\p{Lu})(?<![\p{L}\p{N}])"), name)).otherwise(_ANY)
 
 
 def _with(items: Column, name: str, made) -> Column:
@@ -185,24 +203,28 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text`` and keeps its other columns; a column
     called ``n_replaced`` is replaced. ``key`` is a secret: the same key gives
     the same surrogates in every run over the same texts. Null texts stay null
-    with no replacements, repeated rows are treated alike.
+    with no replacements, repeated rows are treated alike. People mentioned with a
+    title are also replaced where the text has only a part of their name; parts that
+    stand together count as one replacement.
     """
     checkpoint_dir(docs.sparkSession)
     columns = [c for c in docs.columns if c != "n_replaced"]
     docs = docs.select(*columns)
-    docs = docs.withColumn("_found", F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)))
+    docs = docs.withColumn("_parts", _name_parts(F.col("text"))).withColumn("_pattern", _pattern(F.col("_parts")))
+    docs = docs.withColumn("_found", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
     found = _identified(F.col("_found"))
     mentions = (docs.select("doc_id", "_found").where(F.size("_found") > 0).select("doc_id", F.explode(found).alias("x"))
                 .groupBy("doc_id", "x.identity").agg(F.min("x.value").alias("value")).checkpoint())
     redrawn = _redrawn(mentions.groupBy("identity").agg(F.min("value").alias("value")).checkpoint(), key)
-    draws = (mentions.join(redrawn, "identity").groupBy(F.col("doc_id").alias("_doc"))
+    draws = (mentions.join(broadcast_if_small(redrawn), "identity").groupBy(F.col("doc_id").alias("_doc"))
              .agg(F.map_from_entries(F.collect_list(F.struct("identity", "draw"))).alias("_draws")))
     docs = docs.join(broadcast_if_small(draws), F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    between = F.split("text", _ANY, -1)
+    between = F.split("text", F.col("_pattern"), -1)
     new = surrogates(found, key, lambda identity: F.coalesce(F.element_at("_draws", identity), F.lit(0)))
     joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = F.when(F.size("_found") > 0, joined).otherwise(F.col("text"))
-    count = F.greatest(F.coalesce(F.size("_found"), F.lit(0)), F.lit(0))
+    count = F.when(F.col("_parts") != "", F.regexp_count("text", _pattern(F.col("_parts"), whole=True))).otherwise(F.size("_found"))
+    count = F.greatest(F.coalesce(count, F.lit(0)), F.lit(0))
     return docs.select(*[changed.alias(c) if c == "text" else c for c in columns], count.alias("n_replaced"))
 
 
