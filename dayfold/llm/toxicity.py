@@ -41,7 +41,18 @@ MOST_PER_TEXT = 5
 PREFIXES = range(3, 9)
 REMEMBERED_WORDS = 500_000
 
-INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+INSULTS = tuple("""
+    arse arsehole asshole bastard bitch cretin cunt dickhead dimwit dipshit douchebag dumbass dumb fool halfwit idiot idiots
+    imbecile jackass jerk loser moron morons motherfucker nitwit prick scumbag slut stupid twat wanker whore
+    arschloch blödmann bastard depp dummkopf drecksau hurensohn idioten missgeburt miststück schlampe spast trottel vollidiot wichser
+    abruti abrutie batard bâtard connard connasse crétin débile enculé imbécile ordure salaud salope
+    cabrón cabron estúpido estúpida gilipollas hijoputa idiota imbécil maricón pendejo puta zorra
+""".split())
+# Weight of a listed insult that no label speaks about; the list counts like one such use.
+LISTED_WEIGHT = 3.0
+MOST_WEIGHT = 5.0
+# Weight of a threat aimed at someone.
+THREAT_WEIGHT = 3.0
 WORD_CLASSES = {
     "threat": "kill hurt destroy beat töten umbringen tuer frapper matar golpear",
     "target": "you your du dich dein ihr tu toi vous ton tú tu usted te",
@@ -185,22 +196,22 @@ def _one_of_each(labelled: DataFrame) -> DataFrame:
 def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Fit on rows of ``text`` and ``label`` (1 for toxic), a bounded number of them.
 
-    Null texts count as empty. Unless both labels occur, the common insults alone
-    decide.
+    Null texts count as empty. Unless both labels occur, threats and listed
+    insults alone decide.
     """
     texts = _one_of_each(labelled.select("text", "label")).checkpoint()
-    toxic = _count_terms(texts.where("label = 1"), None)
-    toxic = {r["term"]: r["times"] for r in toxic.where(f"texts >= {LEAST_TEXTS} OR term = ''")
-             .orderBy(F.desc("times"), "term").limit(MOST_TERMS).collect()}
-    other = {r["term"]: r["times"] for r in _count_terms(texts.where("label = 0"), frozenset(toxic)).collect()}
-    model = ToxicityModel(dict.fromkeys(INSULTS, 3.0))
+    toxic, listed = _count_terms(texts.where("label = 1"), None), F.col("term").isin("", *INSULTS)
+    toxic = {r["term"]: r["times"] for r in toxic.where((F.col("texts") >= LEAST_TEXTS) | listed)
+             .orderBy(listed.desc(), F.desc("times"), "term").limit(MOST_TERMS).collect()}
+    other = {r["term"]: r["times"] for r in _count_terms(texts.where("label = 0"), frozenset({*toxic, *INSULTS})).collect()}
+    model = ToxicityModel(dict.fromkeys(INSULTS, LISTED_WEIGHT))
     if not toxic.get("") or not other.get(""):
         return model
     for term, times in toxic.items():
         surely = times - CHANCE * np.sqrt(times)
         weight = np.log(max(surely, 1e-9) / toxic[""] * other[""] / (other.get(term, 0) + 1))
-        if term and weight >= LEAST_WEIGHT:
-            model.terms[term] = max(model.terms.get(term, 0.0), float(min(weight, 5.0)))
+        if term and term not in INSULTS and weight >= LEAST_WEIGHT:
+            model.terms[term] = float(min(weight, MOST_WEIGHT))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,6 +231,10 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (y - p) - 0.1 * weights
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
+    ratio = other[""] / toxic[""]
+    for term in INSULTS:
+        weight = np.log((toxic.get(term, 0) + 1) * ratio / (other.get(term, 0) + ratio * np.exp(-LISTED_WEIGHT)))
+        model.terms[term] = float(np.clip(weight, 0.0, MOST_WEIGHT))
         weights += step
         if np.abs(step).max() < 1e-6:
             break

@@ -41,3 +41,12 @@ def test_clauses_weigh_insults_by_context():
     assert score("you idiot") > score("an idiot") > score("he said an idiot") > 0
     assert score("an idiot") > score("not an idiot") > 0
     assert score("not one of them is an idiot") == score("an idiot")
+
+
+def test_labels_lower_the_weight_of_listed_insults(spark):
+    # Made-up labelled texts in which a listed word is harmless.
+    rows = [(f"gooseberry fool recipe {w} with cream and sugar", 0) for w in "abcdefghijklmnopqrst"]
+    rows += [(f"you are an idiot {w} and everybody knows it", 1) for w in "abcdefghijklmnopqrst"]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, label int"))
+    assert model.terms["fool"] < 0.5 < toxicity.LISTED_WEIGHT <= model.terms["idiot"]
+    assert model.terms["dimwit"] == pytest.approx(toxicity.LISTED_WEIGHT)
