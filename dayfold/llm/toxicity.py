@@ -3,8 +3,9 @@
 Small machines for direct address, threats, negation and reported speech are
 composed into one. It reads each clause word by word and weighs every insult
 or threat by the state it meets it in, so "you idiot" counts more than "he was
-never called an idiot". Insults are a short list of common words together with
-words and word beginnings that labelled toxic texts use far more often than
+never called an idiot". A threat counts by itself once it is aimed at someone.
+Insults are a general list, whose weights the labels raise or lower, together
+with words and word beginnings that labelled toxic texts use far more often than
 others. A logistic model turns the clause scores of a text into a probability.
 """
 
@@ -54,28 +55,42 @@ MOST_WEIGHT = 5.0
 # Weight of a threat aimed at someone.
 THREAT_WEIGHT = 3.0
 WORD_CLASSES = {
-    "threat": "kill hurt destroy beat töten umbringen tuer frapper matar golpear",
-    "target": "you your du dich dein ihr tu toi vous ton tú tu usted te",
-    "negation": "not no never isn't aren't don't nicht kein keine nie ne pas jamais nunca jamás",
+    "threat": "kill murder hurt destroy beat stab strangle töten umbringen verprügeln tuer frapper étrangler matar golpear",
+    "aimed_threat": "matarte golpearte matarlos mataros",
+    "target": "you du ihr tu toi vous tú usted ustedes",
+    # Forms that also stand before the verb they are the object of.
+    "object": "dich euch te",
+    "owner": "your dein deine ton ta tes",
+    "negation": "not no never isn't aren't don't doesn't didn't won't can't cannot wouldn't nicht kein keine nie ne pas jamais nunca jamás",
     "report": "said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 _CLASS = {word: kind for kind, words in WORD_CLASSES.items() for word in words.split()}
+_THREATS = frozenset(word for word, kind in _CLASS.items() if kind in ("threat", "aimed_threat"))
 _CLAUSE = re.compile(r"[.!?;:,\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
 
 @dataclass(frozen=True)
 class Machine:
-    """States changed by word classes, and how much each state multiplies an insult's weight."""
+    """States changed by word classes, how much each state multiplies a weight, and the weights of moves themselves."""
 
     moves: dict[tuple[str, str], str]
     gains: dict[str, float]
+    weights: dict[tuple[str, str], float] = field(default_factory=dict)
     start: str = "plain"
 
 
 MACHINES = (
-    Machine({("plain", "target"): "addressed"}, {"plain": 1.0, "addressed": 1.5}),
-    Machine({("plain", "threat"): "threatening"}, {"plain": 1.0, "threatening": 1.5}),
+    Machine({("plain", kind): "addressed" for kind in ("target", "object", "owner", "aimed_threat")}, {"plain": 1.0, "addressed": 1.5}),
+    # "kill you", "dich töten": a threat and whom it is aimed at, in either order.
+    Machine({("plain", "threat"): "threatening", ("plain", "object"): "aiming", ("aiming", "threat"): "threatened",
+             ("threatening", "target"): "threatened", ("threatening", "object"): "threatened",
+             ("threatened", "threat"): "threatening"}
+            | {(state, "aimed_threat"): "threatened" for state in ("plain", "aiming", "threatening")},
+            {"plain": 1.0, "aiming": 1.0, "threatening": 1.5, "threatened": 1.5},
+            dict.fromkeys([("aiming", "threat"), ("threatening", "target"), ("threatening", "object"),
+                           *((state, "aimed_threat") for state in ("plain", "aiming", "threatening", "threatened"))],
+                          THREAT_WEIGHT)),
     # A negation reaches the next three words.
     Machine({(state, "negation"): "negated" for state in ("plain", "negated", "fading", "faded")}
             | {("negated", "other"): "fading", ("fading", "other"): "faded", ("faded", "other"): "plain"},
@@ -84,27 +99,35 @@ MACHINES = (
 )
 
 
-def compose(machines: tuple[Machine, ...]) -> tuple[dict, dict]:
-    """One machine that runs all of them side by side: its moves and the product of their gains."""
+def compose(machines: tuple[Machine, ...]) -> tuple[dict, dict, dict]:
+    """One machine that runs all of them side by side: its moves, the product of their gains and the sum of move weights."""
     states = list(product(*(m.gains for m in machines)))
     kinds = ("other", *WORD_CLASSES)
     moves = {(state, kind): tuple(m.moves.get((s, kind), s) for m, s in zip(machines, state, strict=True))
              for state in states for kind in kinds}
     gains = {state: float(np.prod([m.gains[s] for m, s in zip(machines, state, strict=True)])) for state in states}
-    return moves, gains
+    weights = {(state, kind): sum(m.weights.get((s, kind), 0.0) for m, s in zip(machines, state, strict=True))
+               for state, kind in moves}
+    return moves, gains, weights
 
 
-_MOVES, _GAINS = compose(MACHINES)
+_MOVES, _GAINS, _WEIGHTS = compose(MACHINES)
 _START = tuple(m.start for m in MACHINES)
 
 
+def word_scores(words: list[str], weights: list[float]) -> list[float]:
+    """Score of each word of a clause, given its weight as an insult."""
+    state, scores = _START, []
+    for word, weight in zip(words, weights, strict=True):
+        move = state, _CLASS.get(word, "other")
+        state = _MOVES[move]
+        scores.append((weight + _WEIGHTS[move]) * _GAINS[state])
+    return scores
+
+
 def clause_score(words: list[str], weights: list[float]) -> float:
     """Score of one clause, given each word's weight as an insult."""
-    state, score = _START, 0.0
-    for word, weight in zip(words, weights, strict=True):
-        state = _MOVES[state, _CLASS.get(word, "other")]
-        score += weight * _GAINS[state]
-    return score
+    return sum(word_scores(words, weights))
 
 
 @dataclass
@@ -129,9 +152,10 @@ class ToxicityModel:
             words = _WORD.findall(clause)
             length += len(words)
             weights = [self.known[w] if w in self.known else self.weight(w) for w in words]
-            if any(weights):
-                scores.append(clause_score(words, weights))
-                found = [w for w, weight in zip(words, weights, strict=True) if weight]
+            if any(weights) or not _THREATS.isdisjoint(words):
+                here = word_scores(words, weights)
+                found = [w for w, score in zip(words, here, strict=True) if score]
+                scores.append(sum(here))
                 hits += len(found)
                 matched.update(found)
         total = sum(scores)
@@ -207,6 +231,10 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     model = ToxicityModel(dict.fromkeys(INSULTS, LISTED_WEIGHT))
     if not toxic.get("") or not other.get(""):
         return model
+    ratio = other[""] / toxic[""]
+    for term in INSULTS:
+        weight = np.log((toxic.get(term, 0) + 1) * ratio / (other.get(term, 0) + ratio * np.exp(-LISTED_WEIGHT)))
+        model.terms[term] = float(np.clip(weight, 0.0, MOST_WEIGHT))
     for term, times in toxic.items():
         surely = times - CHANCE * np.sqrt(times)
         weight = np.log(max(surely, 1e-9) / toxic[""] * other[""] / (other.get(term, 0) + 1))
@@ -231,10 +259,6 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (y - p) - 0.1 * weights
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights)), slope)
-    ratio = other[""] / toxic[""]
-    for term in INSULTS:
-        weight = np.log((toxic.get(term, 0) + 1) * ratio / (other.get(term, 0) + ratio * np.exp(-LISTED_WEIGHT)))
-        model.terms[term] = float(np.clip(weight, 0.0, MOST_WEIGHT))
         weights += step
         if np.abs(step).max() < 1e-6:
             break

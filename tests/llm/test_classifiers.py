@@ -43,6 +43,24 @@ def test_clauses_weigh_insults_by_context():
     assert score("not one of them is an idiot") == score("an idiot")
 
 
+def test_threats_count_without_any_insult(spark):
+    def score(text):
+        words = text.split()
+        return toxicity.clause_score(words, [0.0] * len(words))
+
+    assert score("i will kill you") > score("he said i will kill you") > 0
+    assert score("i will kill you") > score("i will not kill you") > 0
+    assert score("ich werde dich töten") > 0 and score("voy a matarte") > 0
+    assert score("kill the process") == score("beat your eggs") == score("you can beat eggs") == 0
+    # Made-up labelled texts: none of the toxic ones threatens anybody.
+    rows = [(f"you are an idiot number {w} and a moron", 1) for w in "abcdefghijklmnopqrst"]
+    rows += [(f"the weather in town {w} is fine today", 0) for w in "abcdefghijklmnopqrst"]
+    for labelled in (rows, []):
+        model = toxicity.fit_toxicity(spark.createDataFrame(labelled, "text string, label int"))
+        threat, clean = model.score(["I will kill you.", "I will call on Monday."])
+        assert threat >= toxicity.ACCEPTED_SCORE > clean
+
+
 def test_labels_lower_the_weight_of_listed_insults(spark):
     # Made-up labelled texts in which a listed word is harmless.
     rows = [(f"gooseberry fool recipe {w} with cream and sugar", 0) for w in "abcdefghijklmnopqrst"]
