@@ -2,10 +2,10 @@
 
 Lists start with the best neighbours met in small cells of random projections.
 Rounds of joins then compare each vector with its neighbours' neighbours until
-no list improves. A list full of near duplicates may miss some, so such lists
-grow to the whole connected group, within which links are counted exactly. An
-audit against brute force on a few vectors asks for more projections if links
-are missing.
+no list improves. A list full of near duplicates may miss some, so cells also
+give a link between any two groups that their lists leave apart, and links are
+counted exactly within each connected group. An audit against brute force on a
+few vectors asks for more projections while links are missing.
 """
 
 from __future__ import annotations
@@ -54,6 +54,22 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
             .mapInArrow(scaled, "vec_id long, unit array<double>").where("unit IS NOT NULL AND vec_id IS NOT NULL"))
 
 
+def _left_apart(cosine: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One link of each pair of groups that are linked, but not by the given links ``a`` to ``b``."""
+    group = np.arange(len(cosine))
+    while True:
+        lower = group.copy()
+        np.minimum.at(lower, a, group[b])
+        np.minimum.at(lower, b, group[a])
+        lower = lower[lower]
+        if (lower == group).all():
+            break
+        group = lower
+    x, y = np.nonzero((cosine >= LINK_COSINE) & (group[:, None] < group))
+    _, first = np.unique(group[x] * len(group) + group[y], return_index=True)
+    return x[first], y[first]
+
+
 def _first_lists(units: DataFrame, total: int, projections: range) -> DataFrame:
     """Edges to the best neighbours within each cell of each random projection."""
     bits = max(int(np.ceil(np.log2(max(total, 1) / CELL_VECTORS))), 0)
@@ -90,7 +106,11 @@ def _first_lists(units: DataFrame, total: int, projections: range) -> DataFrame:
         rows = np.repeat(np.arange(len(ids)), kept)
         near = cosine[rows, best.ravel()]
         good = near >= LIST_COSINE
-        return pa.table({"a": ids[rows[good]], "b": ids[best.ravel()[good]], "cosine": near[good]})
+        a, b, linked = rows[good], best.ravel()[good], near[good] >= LINK_COSINE
+        if kept == LIST_LENGTH and (near.reshape(-1, kept) >= LINK_COSINE).all(1).any():
+            more = _left_apart(cosine, a[linked], b[linked])
+            a, b = np.concatenate([a, more[0]]), np.concatenate([b, more[1]])
+        return pa.table({"a": ids[a], "b": ids[b], "cosine": cosine[a, b]})
 
     return (cells.select("vec_id", "unit", "projection", "cell", "part").groupBy("projection", "cell", "part")
             .applyInArrow(nearest, "a long, b long, cosine double").distinct())

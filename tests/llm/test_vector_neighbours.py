@@ -36,3 +36,13 @@ def test_copies_chains_and_vectors_without_direction(spark):
     found = near_duplicate_groups(vectors)
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found.collect()} == brute_force(scaled)
     assert near_duplicate_groups(vectors.limit(0)).count() == 0
+
+
+def test_tight_groups_joined_by_few_links(spark):
+    rng = np.random.default_rng(3)
+    centers = np.array([[1, 0, 0, 0], [0.944, np.sqrt(1 - 0.944**2), 0, 0]])
+    rows = [(i, (centers[i % 2] + rng.normal(size=4) * 0.006).tolist()) for i in range(60)]
+    true = brute_force(rows)
+    assert {root for _, root, _ in true.values()} == {0} and sum(n for n, _, _ in true.values()) < 60 * 29 + 60
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_duplicate_groups(vectors).collect()} == true
