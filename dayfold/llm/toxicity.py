@@ -151,7 +151,9 @@ class ToxicityModel:
         for clause in _CLAUSE.split(text.lower()):
             words = _WORD.findall(clause)
             length += len(words)
-            weights = [self.known[w] if w in self.known else self.weight(w) for w in words]
+            weights = list(map(self.known.get, words))
+            if None in weights:
+                weights = [self.weight(w) if known is None else known for w, known in zip(words, weights, strict=True)]
             if any(weights) or not _THREATS.isdisjoint(words):
                 here = word_scores(words, weights)
                 found = [w for w, score in zip(words, here, strict=True) if score]
