@@ -24,13 +24,15 @@ LINK_COSINE = 0.95
 # Neighbours below this cosine are not worth following.
 LIST_COSINE = 0.75
 LIST_LENGTH = 12
+# Projections at first: this many, or more where a linked pair would otherwise never
+# share a cell with a chance above MISSED_PAIRS.
 PROJECTIONS = 12
+MISSED_PAIRS = 1e-3
 CELL_VECTORS = 64
 LARGEST_CELL = 1024
 MOST_ROUNDS = 6
 AUDITED_VECTORS = 64
 LEAST_RECALL = 0.98
-MOST_PROJECTIONS = 96
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
@@ -54,6 +56,17 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
             .mapInArrow(scaled, "vec_id long, unit array<double>").where("unit IS NOT NULL AND vec_id IS NOT NULL"))
 
 
+def _bits(total: int) -> int:
+    """Hyperplanes of a projection that leave about CELL_VECTORS vectors in a cell."""
+    return max(int(np.ceil(np.log2(max(total, 1) / CELL_VECTORS))), 0)
+
+
+def projections_for(total: int) -> int:
+    """Projections that bring nearly every linked pair among ``total`` vectors into one cell."""
+    together = (1 - np.arccos(LINK_COSINE) / np.pi) ** _bits(total)
+    return max(PROJECTIONS, int(np.ceil(np.log(MISSED_PAIRS) / np.log1p(-min(together, 0.999)))))
+
+
 def _left_apart(cosine: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One link of each pair of groups that are linked, but not by the given links ``a`` to ``b``."""
     group = np.arange(len(cosine))
@@ -72,7 +85,7 @@ def _left_apart(cosine: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.nd
 
 def _first_lists(units: DataFrame, total: int, projections: range) -> DataFrame:
     """Edges to the best neighbours within each cell of each random projection."""
-    bits = max(int(np.ceil(np.log2(max(total, 1) / CELL_VECTORS))), 0)
+    bits = _bits(total)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,23 +181,41 @@ def _links(units: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def audited_recall(units: DataFrame, links: DataFrame) -> float:
-    """Share of the true links of a few vectors that ``links`` counts; they are compared with all others."""
-    sample = units.orderBy(F.xxhash64("vec_id")).limit(AUDITED_VECTORS).union(
-        units.join(links, "vec_id").select(*units.columns).orderBy(F.xxhash64("vec_id")).limit(AUDITED_VECTORS))
-    asked = {r["vec_id"]: np.array(r["unit"]) for r in sample.collect()}
+    """Share of its true links that ``links`` counts for a vector, on average over a few vectors.
+
+    Vectors without links, with few and with many are sampled apart and compared
+    with all others; the lowest of the three averages counts.
+    """
+    known = units.join(links, "vec_id", "left").withColumn("links", F.coalesce("links", F.lit(0)))
+    asked = [r for kind in ("links = 0", f"links BETWEEN 1 AND {LIST_LENGTH}", f"links > {LIST_LENGTH}")
+             for r in known.where(kind).orderBy(F.xxhash64("vec_id")).limit(AUDITED_VECTORS).collect()]
+    by_length = {}
+    for r in asked:
+        by_length.setdefault(len(r["unit"]), []).append(r)
+    by_length = {n: (np.array([r["vec_id"] for r in rows]), np.array([r["unit"] for r in rows])) for n, rows in by_length.items()}
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        true = dict.fromkeys(asked, 0)
+        true = {n: np.zeros(len(ids), np.int64) for n, (ids, _) in by_length.items()}
         for batch in batches:
-            for i, unit, copies in zip(batch["vec_id"].to_pylist(), batch["unit"], batch["copies"].to_pylist(), strict=True):
-                x = unit.values.to_numpy()
-                for other, y in asked.items():
-                    true[other] += copies * (i != other and len(x) == len(y) and bool(x @ y >= LINK_COSINE))
-        yield pa.RecordBatch.from_arrays([pa.array(list(true)), pa.array(list(true.values()), pa.int64())], names=["vec_id", "n"])
-
-    found = (units.mapInArrow(counted, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
-             .join(links, "vec_id", "left").agg(F.sum("n"), F.sum(F.coalesce("links", F.lit(0)))).first())
-    return found[1] / found[0] if found[0] else 1.0
+            lengths = np.diff(batch["unit"].offsets.to_numpy())
+            for n, (ids, y) in by_length.items():
+                rows = np.flatnonzero(lengths == n)
+                if len(rows):
+                    x = _matrix(batch["unit"].take(pa.array(rows)), len(rows))
+                    # Rounding must not make a link of what the cells saw just below the limit.
+                    near = (x @ y.T >= LINK_COSINE + 1e-9) & (batch["vec_id"].to_numpy()[rows][:, None] != ids)
+                    true[n] += batch["copies"].to_numpy()[rows] @ near
+        for n, (ids, _) in by_length.items():
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(true[n])], names=["vec_id", "n"])
+
+    true = {r["vec_id"]: r["n"] for r in units.select("vec_id", "unit", "copies").mapInArrow(counted, "vec_id long, n long")
+            .groupBy("vec_id").agg(F.sum("n").alias("n")).collect()}
+    shares = {}
+    for r in asked:
+        if true[r["vec_id"]]:
+            kind = (r["links"] > 0) + (r["links"] > LIST_LENGTH)
+            shares.setdefault(kind, []).append(min(r["links"] / true[r["vec_id"]], 1.0))
+    return min((float(np.mean(x)) for x in shares.values()), default=1.0)
 
 
 def near_duplicate_groups(vectors: DataFrame) -> DataFrame:
@@ -201,13 +232,14 @@ def near_duplicate_groups(vectors: DataFrame) -> DataFrame:
     checkpoint_dir(vectors.sparkSession)
     given = unit_vectors(vectors).groupBy("vec_id").agg(F.min("unit").alias("unit")).checkpoint()
     units = given.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
-    total, edges, done, wanted = units.count(), None, 0, PROJECTIONS
+    total, edges, done = units.count(), None, 0
+    wanted = projections_for(total)
     while True:
         new = _first_lists(units.select("vec_id", "unit"), total, range(done, wanted))
         edges = _refined((new if edges is None else edges.unionByName(new)).checkpoint(), units)
         groups = connected_components(edges.where(f"cosine >= {LINK_COSINE}").select("a", "b")).checkpoint()
         links = _links(units, groups).checkpoint()
-        if wanted >= MOST_PROJECTIONS or audited_recall(units, links) >= LEAST_RECALL:
+        if audited_recall(units, links) >= LEAST_RECALL:
             break
         done, wanted = wanted, 2 * wanted
     heads = (units.join(groups, F.col("vec_id") == F.col("id"), "left").join(links, "vec_id", "left")

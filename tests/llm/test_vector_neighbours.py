@@ -1,6 +1,6 @@
 import numpy as np
 
-from dayfold.llm.vector_neighbours import near_duplicate_embeddings, near_duplicate_groups
+from dayfold.llm.vector_neighbours import audited_recall, near_duplicate_embeddings, near_duplicate_groups, projections_for
 
 
 def brute_force(rows):
@@ -46,3 +46,15 @@ def test_tight_groups_joined_by_few_links(spark):
     assert {root for _, root, _ in true.values()} == {0} and sum(n for n, _, _ in true.values()) < 60 * 29 + 60
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in near_duplicate_groups(vectors).collect()} == true
+
+
+def test_audit_sees_a_missing_pair_beside_a_large_group(spark):
+    rows = [(i, [1.0, 0.0, 0.0], 1) for i in range(200)] + [(500, [0.0, 1.0, 0.0], 1), (501, [0.0, 1.0, 0.0], 1)]
+    units = spark.createDataFrame(rows, "vec_id long, unit array<double>, copies long")
+    found = [(i, 199) for i in range(200)]
+    assert audited_recall(units, spark.createDataFrame(found, "vec_id long, links long")) < 0.98
+    assert audited_recall(units, spark.createDataFrame([*found, (500, 1), (501, 1)], "vec_id long, links long")) == 1
+
+
+def test_larger_tables_get_more_projections():
+    assert 12 <= projections_for(0) <= projections_for(10_000) < projections_for(1_000_000) < projections_for(10_000_000)
