@@ -1,12 +1,8 @@
-"""Recursive multi-day forecasting across all series at once.
+"""Forecast-day inputs and recursion over each series' latest values.
 
 A forecast for day ``t + 1`` needs the forecast for day ``t``, so it cannot be
 a window. Each series is one state row holding its latest values as an array
-(oldest first). A step derives next-day features from the array with array
-functions, scores them, and appends the value to feed back. All series move
-together, one step per forecast day; the state is checkpointed to the
-session's reliable checkpoint folder every few steps so the plan stays small
-and a lost executor recomputes at most a few steps.
+(oldest first), from which array functions derive the next day's inputs.
 """
 
 from __future__ import annotations
@@ -14,15 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayfold.functions.columns import cyclical, flag, ratio_to_mean
-from dayfold.operators.series import DateLike, as_date
-from dayfold.session import checkpoint_dir
-
-StepFn = Callable[[DataFrame, int, dt.date], DataFrame]
 
 
 def history_state(df: DataFrame, keys: Sequence[str], keep: int, value: str = "Quantity",
@@ -75,52 +66,11 @@ def array_median(a: Column) -> Column:
     return (mid_lo + mid_hi) / 2
 
 
-def push(hist: Column, value: Column, keep: int) -> Column:
-    """Append ``value`` as the newest element and keep the latest ``keep``."""
-    return last_n(F.concat(hist, F.array(value.cast("double"))), keep)
-
-
-# --- the loop ------------------------------------------------------------------
-
-def recursive_forecast(state: DataFrame, keys: Sequence[str], start: DateLike, horizon: int,
-                       step: StepFn, keep: int, record: Sequence[str] = (),
-                       hist: str = "hist", value: str = "_next",
-                       checkpoint_every: int = 6) -> DataFrame:
-    """Roll every series forward ``horizon`` days from ``start``.
-
-    ``step(state, i, day)`` returns the state with column ``value`` (the
-    number fed back as history) and any columns named in ``record``. The
-    result has one row per series and day: keys, ``Date``, ``step`` and
-    ``value`` plus the recorded columns.
-    """
-    keys = list(keys)
-    checkpoint_dir(state.sparkSession)
-    start = as_date(start)
-    fields = [value, *record]
-    cur = state.withColumn("_out", F.array().cast(
-        f"array<struct<{', '.join(f'`{f}`: double' for f in fields)}>>"))
-    carry = [c for c in cur.columns]
-    pending: list[DataFrame] = []
-    for i in range(horizon):
-        day = start + dt.timedelta(days=i)
-        stepped = step(cur, i, day)
-        rec = F.struct(*[F.col(f).cast("double").alias(f) for f in fields])
-        cur = stepped.select(*[c for c in carry if c not in (hist, "_out")],
-                             push(F.col(hist), F.col(value), keep).alias(hist),
-                             F.concat(F.col("_out"), F.array(rec)).alias("_out"))
-        # A persisted step is a leaf to the optimizer, which would otherwise
-        # inline each step's array expressions into the next one.
-        cur = cur.select(*carry).persist(StorageLevel.MEMORY_AND_DISK)
-        pending.append(cur)
-        if (i + 1) % checkpoint_every == 0 or i + 1 == horizon:
-            cur = cur.checkpoint(eager=True)
-            for frame in pending:
-                frame.unpersist()
-            pending = []
-    exploded = cur.select(*keys, F.posexplode("_out").alias("step", "_rec"))
-    return exploded.select(
-        *keys, F.date_add(F.lit(start), F.col("step")).alias("Date"),
-        F.col("step").cast("int").alias("step"), *[F.col(f"_rec.{f}").alias(f) for f in fields])
+def roll_scorer(hist: Column, horizon: int, scorer: Callable[[Column], Column]) -> Column:
+    """The ``horizon`` values that ``scorer`` gives after ``hist``, each one history for the next."""
+    grown = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), hist,
+                        lambda values, _: F.concat(values, F.array(scorer(values))))
+    return F.slice(grown, F.size(hist) + 1, horizon)
 
 
 # --- next-day features ---------------------------------------------------------

@@ -9,20 +9,17 @@ over the series however many days it covers.
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayfold.operators.features import ENSEMBLE_FEATURES
 from dayfold.operators.models import ForestPreset, fit_forest, training_rows
-from dayfold.session import checkpoint_dir
+from dayfold.operators.rollout import sum_mean_std
+from dayfold.operators.trees import FlatTrees, flatten_trees
 
 POOLED_FOREST = ForestPreset("pooled", 40, 8, 10, 42, "onethird")
 
@@ -54,53 +51,7 @@ def scale_inputs_by_series(df: DataFrame, month_days: float = MONTH_DAYS) -> Dat
     return df.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in df.columns])
 
 
-@dataclass(frozen=True)
-class FlatForest:
-    """Trees as arrays of (tree, node): where a row goes next, and a node's value."""
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
-    depth: int
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """The mean over all trees for each row of ``x``."""
-        tree = np.arange(len(self.value))
-        node = np.zeros((len(x), len(tree)), dtype=np.int32)
-        rows = np.arange(len(x))[:, None]
-        for _ in range(self.depth):
-            goes_left = x[rows, self.feature[tree, node]] <= self.threshold[tree, node]
-            node = np.where(goes_left, self.left[tree, node], self.right[tree, node])
-        return self.value[tree, node].mean(axis=1)
-
-
-def flatten_forest(model: RandomForestRegressionModel, df: DataFrame) -> FlatForest:
-    """Read the nodes of a fitted forest, at most ``trees * 2^(depth + 1)``, through its saved form."""
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), "models", uuid.uuid4().hex)
-    model.save(path)
-    nodes = spark.read.parquet(os.path.join(path, "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild", "nodeData.rightChild",
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold")).toPandas()
-    shape = (model.getNumTrees, int(nodes["id"].max()) + 1)
-    at = (nodes["treeID"].to_numpy(), nodes["id"].to_numpy())
-    leaf = (nodes["leftChild"] < 0).to_numpy()
-
-    def table(values, dtype) -> np.ndarray:
-        out = np.zeros(shape, dtype=dtype)
-        out[at] = values
-        return out
-
-    return FlatForest(table(np.where(leaf, 0, nodes["feature"]), np.int32),
-                      table(np.where(leaf, np.inf, nodes["threshold"]), np.float64),
-                      table(np.where(leaf, nodes["id"], nodes["leftChild"]), np.int32),
-                      table(np.where(leaf, nodes["id"], nodes["rightChild"]), np.int32),
-                      table(nodes["prediction"], np.float64), model.getMaxDepth())
-
-
-def fit_pooled_forest(rows: DataFrame, preset: ForestPreset = POOLED_FOREST) -> FlatForest:
+def fit_pooled_forest(rows: DataFrame, preset: ForestPreset = POOLED_FOREST) -> FlatTrees:
     """Fit one forest on the rows of all series.
 
     ``rows`` holds the model inputs in the series' own units, ``y_scaled``,
@@ -111,7 +62,7 @@ def fit_pooled_forest(rows: DataFrame, preset: ForestPreset = POOLED_FOREST) ->
     train = training_rows(scaled, ENSEMBLE_FEATURES)
     model = fit_forest(train, preset)
     train.unpersist()
-    return flatten_forest(model, rows)
+    return flatten_trees(model, rows.sparkSession)
 
 
 def next_day_inputs(hist: np.ndarray, day: dt.date, holiday: bool) -> dict[str, np.ndarray]:
@@ -124,28 +75,17 @@ def next_day_inputs(hist: np.ndarray, day: dt.date, holiday: bool) -> dict[str,
     out = {f"Lag_{k}": hist[:, -k] for k in (1, 2, 7, 14)}
     out |= {f"diff_{k}": hist[:, -1] - hist[:, -1 - k] for k in (1, 7)}
     for n in (3, 7, 14, 30):
-        _, out[f"rolling_mean_{n}"], out[f"rolling_std_{n}"] = _sum_mean_std(hist[:, -n:])
+        _, out[f"rolling_mean_{n}"], out[f"rolling_std_{n}"] = sum_mean_std(hist[:, -n:])
     for n in (7, 30):
         out[f"quantity_vs_mean_{n}"] = hist[:, -1] / (out[f"rolling_mean_{n}"] + 0.00001)
     month_end = day.replace(day=1) - dt.timedelta(days=1)
     stop = hist.shape[1] - (day.day - 1)
-    out["prev_month_sum"], out["prev_month_mean"], out["prev_month_std"] = _sum_mean_std(
+    out["prev_month_sum"], out["prev_month_mean"], out["prev_month_std"] = sum_mean_std(
         hist[:, stop - month_end.day:stop])
     known = {"DayOfMonth": day.day, "is_sunday": day.weekday() == 6, "is_holiday": holiday}
     return out | {name: np.full(len(hist), float(value)) for name, value in known.items()}
 
 
-def _sum_mean_std(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sum, mean and sample deviation of each row's known values, NaN where undefined."""
-    known = ~np.isnan(values)
-    n = known.sum(axis=1).astype(float)
-    total = np.where(known, values, 0.0).sum(axis=1)
-    mean = np.divide(total, n, out=np.full(len(n), np.nan), where=n > 0)
-    squares = np.where(known, (values - mean[:, None]) ** 2, 0.0).sum(axis=1)
-    std = np.sqrt(np.divide(squares, n - 1, out=np.full(len(n), np.nan), where=n > 1))
-    return np.where(n > 0, total, np.nan), mean, std
-
-
 def _scaled(inputs: dict[str, np.ndarray], mean: np.ndarray, std: np.ndarray) -> np.ndarray:
     """The inputs as :func:`scale_inputs_by_series` scales them, one column each, 0 where missing."""
     inputs = inputs | {"prev_month_sum": inputs["prev_month_sum"] / MONTH_DAYS}
@@ -154,7 +94,7 @@ def _scaled(inputs: dict[str, np.ndarray], mean: np.ndarray, std: np.ndarray) ->
     return np.nan_to_num(np.column_stack(columns), nan=0.0)
 
 
-def roll_forward(state: DataFrame, forest: FlatForest, start: dt.date, horizon: int,
+def roll_forward(state: DataFrame, forest: FlatTrees, start: dt.date, horizon: int,
                  holidays: Sequence[dt.date] = ()) -> DataFrame:
     """Forecast ``horizon`` days from ``start`` for each series, earlier forecasts serving as history.
 

@@ -20,7 +20,7 @@ from dayfold.operators.forecast import (
     mean_of_last,
     next_features_dense,
     next_features_sparse,
-    recursive_forecast,
+    roll_scorer,
 )
 from dayfold.operators.series import (
     HORIZON_END,
@@ -115,13 +115,9 @@ def recursive_forecast_fixed_scorer(spark: SparkSession, folder: str, window: in
     """92-day recursion per item where each day's forecast is the mean of the
     7 newest values (history, then earlier forecasts), floored at 0."""
     state = history_state(item_dense(spark, folder), ["ItemKey"], keep=window)
-
-    def step(cur: DataFrame, i: int, day: dt.date) -> DataFrame:
-        return cur.withColumn("y", mean_of_last(F.col("hist"), window))
-
-    out = recursive_forecast(state.drop("last_date"), ["ItemKey"], start, horizon, step,
-                             keep=window, value="y")
-    return out.select("ItemKey", "Date", "y")
+    values = roll_scorer(F.col("hist"), horizon, lambda hist: mean_of_last(hist, window))
+    days = state.select("ItemKey", F.posexplode(values).alias("_day", "y"))
+    return days.select("ItemKey", F.date_add(F.lit(as_date(start)), F.col("_day")).alias("Date"), "y")
 
 
 # ---------------------------------------------------------------------------

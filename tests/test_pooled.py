@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dayfold.operators.features import ENSEMBLE_FEATURES, known_before_day_features
 from dayfold.operators.models import ForestPreset, assemble, fit_forest
-from dayfold.operators.pooled import STATE_DAYS, flatten_forest, next_day_inputs
+from dayfold.operators.pooled import STATE_DAYS, next_day_inputs
+from dayfold.operators.trees import flatten_trees
 from dayfold.plans.pooled import forecasts_from
 
 LAST = dt.date(2024, 3, 20)
@@ -50,7 +51,7 @@ def test_flat_forest_predicts_as_the_fitted_model(daily, holidays):
     rows = assemble(rows, ENSEMBLE_FEATURES)
     model = fit_forest(rows, SMALL_FOREST)
     scored = model.transform(rows).select("features", "prediction").collect()
-    flat = flatten_forest(model, rows).predict(np.array([r["features"].toArray() for r in scored]))
+    flat = flatten_trees(model, rows.sparkSession).predict(np.array([r["features"].toArray() for r in scored]))
     assert flat == pytest.approx([r["prediction"] for r in scored])
 
 
