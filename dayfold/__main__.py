@@ -14,10 +14,11 @@ import argparse
 import inspect
 
 from dayfold.plans import demand, evaluation, features, forecasting, lines, modelling, pooled
-from dayfold.plans import streams, warehouse
+from dayfold.plans import revisions, streams, warehouse
 from dayfold.session import build_session
 
-MODULES = (lines, demand, features, evaluation, forecasting, modelling, pooled, streams, warehouse)
+MODULES = (lines, demand, features, evaluation, forecasting, modelling, pooled, revisions,
+           streams, warehouse)
 
 
 def jobs() -> dict:

@@ -199,15 +199,12 @@ def previous_month_lookup(stats: DataFrame, days: DataFrame,
                           date_col: str = "Date", prefix: str = "prev_month_") -> DataFrame:
     """Statistics of the calendar month before each day, 0 where it is absent.
 
-    ``days`` holds one row per series and day. Only the monthly rows of the
-    months that some day looks up take part in the join.
+    ``days`` holds one row per series and day. ``stats`` may be limited to the
+    months that these days look up.
     """
     keys = list(keys)
     look = days.withColumn("_prev_month", F.add_months(month_start(F.col(date_col)), -1))
-    wanted = look.select("_prev_month").distinct()
-    wanted = broadcast_if_small(wanted, max_rows=10_000)
-    needed = stats.join(wanted, stats["YearMonth"] == wanted["_prev_month"], "left_semi")
-    right = needed.select(*keys, F.col("YearMonth").alias("_prev_month"),
+    right = stats.select(*keys, F.col("YearMonth").alias("_prev_month"),
                           F.col("sum").alias("_s"), F.col("mean").alias("_m"),
                           F.col("std").alias("_sd"), F.col("count").alias("_c"),
                           F.lit(True).alias("_found"))

@@ -257,8 +257,10 @@ FROM dense d JOIN prev p ON d.ItemKey = p.ItemKey
 
 def previous_month_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each forecast day with its item's previous calendar month, 0 when absent."""
-    stats = monthly_stats(item_dense(spark, folder), ["ItemKey"])
-    days = per_series_days(stats.select("ItemKey").distinct(), step_col=None)
+    dense = item_dense(spark, folder)
+    days = per_series_days(dense.select("ItemKey").distinct(), step_col=None)
+    first, last = (F.add_months(F.trunc(date_lit(day), "month"), -1) for day in (HORIZON_START, HORIZON_END))
+    stats = monthly_stats(dense.filter(month_start(F.col("Date")).between(first, last)), ["ItemKey"])
     return previous_month_lookup(stats, days, ["ItemKey"])
 
 

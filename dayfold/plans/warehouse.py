@@ -58,8 +58,8 @@ FROM kept WHERE CustomerKey IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
-def monthly_customer_item_forecast(item_forecast: DataFrame, lines: DataFrame,
-                                   window_end=HISTORY_END, window_days: int = 90) -> DataFrame:
+def monthly_customer_amounts(quantities: DataFrame, lines: DataFrame, window_end=HISTORY_END,
+                             window_days: int = 90) -> DataFrame:
     """Spread each item's daily quantity forecast to customers as monthly amounts.
 
     Each customer's share of the item's quantity and the item's average
@@ -80,7 +80,7 @@ def monthly_customer_item_forecast(item_forecast: DataFrame, lines: DataFrame,
         F.sum("_q").alias("_item_q"), (F.sum("_a") / F.sum("_q")).alias("_price"))
     shares = per_customer.join(totals, "ItemKey").select(
         "ItemKey", "CustomerKey", (F.col("_q") / F.col("_item_q")).alias("_share"), "_price")
-    monthly = (item_forecast.groupBy("ItemKey", F.date_format("Date", "yyyyMM").alias("YearMonth"))
+    monthly = (quantities.groupBy("ItemKey", F.date_format("Date", "yyyyMM").alias("YearMonth"))
                .agg(F.sum("Quantity").alias("_fq")))
     joined = monthly.join(shares, "ItemKey")
     return joined.select("CustomerKey", "ItemKey", "YearMonth",
@@ -91,5 +91,5 @@ def monthly_customer_item_forecast(item_forecast: DataFrame, lines: DataFrame,
 def monthly_forecast_table_write(spark: SparkSession, folder: str,
                                  name: str = FORECAST_TABLE) -> DataFrame:
     """Forecast monthly customer-item amounts from the pooled model and replace the table."""
-    rows = monthly_customer_item_forecast(pooled_model_scaled_by_series(spark, folder), cleaned_lines(spark, folder))
+    rows = monthly_customer_amounts(pooled_model_scaled_by_series(spark, folder), cleaned_lines(spark, folder))
     return replace_forecast_table(spark, rows, name)
