@@ -30,17 +30,18 @@ ACCEPTED_SCORE = 0.3
 # Labelled texts read to learn words and weights.
 MOST_LABELLED = 40_000
 # A learnt term appears in this many different toxic texts, and its share of their
-# words is exp(LEAST_WEIGHT) times its share of other texts' words. The most
-# frequent candidates up to MOST_TERMS are compared.
+# words is exp(LEAST_WEIGHT) times its share of other texts' words. The labelled
+# texts bound the number of terms.
 LEAST_TEXTS = 3
 LEAST_WEIGHT = 1.8
-MOST_TERMS = 200_000
 # Standard deviations by which a term's count may be luck.
 CHANCE = 0.7
-# A text counts a term this often at most, so one long rant does not decide.
+# Further uses of a term in one text add nothing to its evidence: a long rant is
+# one author's opinion. The text itself is scored with all of them.
 MOST_PER_TEXT = 5
 PREFIXES = range(3, 9)
-REMEMBERED_WORDS = 500_000
+# What is known about words seen before is kept up to this many, a few MB, then dropped.
+REMEMBERED_WORDS = 30_000
 
 INSULTS = tuple("""
     arse arsehole asshole bastard bitch cretin cunt dickhead dimwit dipshit douchebag dumbass dumb fool halfwit idiot idiots
@@ -55,7 +56,15 @@ MOST_WEIGHT = 5.0
 # Weight of a threat aimed at someone.
 THREAT_WEIGHT = 3.0
 WORD_CLASSES = {
-    "threat": "kill murder hurt destroy beat stab strangle töten umbringen verprügeln tuer frapper étrangler matar golpear",
+    "threat": """kill killing murder murdering hurt hurting destroy destroying beat beating stab stabbing strangle strangling
+        shoot shooting choke choking punch punching smash smashing slaughter slaughtering
+        töten umbringen erschießen verprügeln erwürgen tuer frapper étrangler matar golpear""",
+    # Forms that follow "you will be".
+    "harmed": """killed murdered destroyed beaten stabbed strangled shot choked punched smashed slaughtered
+        getötet umgebracht erschossen verprügelt erwürgt""",
+    "passive": "be wirst werdet",
+    # Words that may stand between a threat and whom it is aimed at, or between that person and "be".
+    "between": "all of every one each single both out the hell shit crap will shall must should gonna going to soon",
     "aimed_threat": "matarte golpearte matarlos mataros",
     "target": "you du ihr tu toi vous tú usted ustedes",
     # Forms that also stand before the verb they are the object of.
@@ -65,7 +74,7 @@ WORD_CLASSES = {
     "report": "said says wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 _CLASS = {word: kind for kind, words in WORD_CLASSES.items() for word in words.split()}
-_THREATS = frozenset(word for word, kind in _CLASS.items() if kind in ("threat", "aimed_threat"))
+_THREATS = frozenset(word for word, kind in _CLASS.items() if kind in ("threat", "harmed", "aimed_threat"))
 _CLAUSE = re.compile(r"[.!?;:,\n]+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -82,18 +91,24 @@ class Machine:
 
 MACHINES = (
     Machine({("plain", kind): "addressed" for kind in ("target", "object", "owner", "aimed_threat")}, {"plain": 1.0, "addressed": 1.5}),
-    # "kill you", "dich töten": a threat and whom it is aimed at, in either order.
-    Machine({("plain", "threat"): "threatening", ("plain", "object"): "aiming", ("aiming", "threat"): "threatened",
-             ("threatening", "target"): "threatened", ("threatening", "object"): "threatened",
-             ("threatened", "threat"): "threatening"}
-            | {(state, "aimed_threat"): "threatened" for state in ("plain", "aiming", "threatening")},
-            {"plain": 1.0, "aiming": 1.0, "threatening": 1.5, "threatened": 1.5},
-            dict.fromkeys([("aiming", "threat"), ("threatening", "target"), ("threatening", "object"),
-                           *((state, "aimed_threat") for state in ("plain", "aiming", "threatening", "threatened"))],
+    # "kill you", "dich töten", "you will be killed": a threat right beside whom it is aimed at.
+    Machine({(state, "threat"): "threatening" for state in ("plain", "threatening", "named", "threatened")}
+            | {(state, "target"): "named" for state in ("plain", "named", "awaiting", "threatened")}
+            | {(state, "object"): "aiming" for state in ("plain", "named", "threatened")}
+            | {(state, "aimed_threat"): "threatened" for state in ("plain", "aiming", "threatening", "named")}
+            | {("threatening", kind): "plain" for kind in ("other", "owner", "report", "passive", "harmed")}
+            | {("named", kind): "plain" for kind in ("other", "owner", "report", "harmed")}
+            | {("awaiting", kind): "plain" for kind in ("other", "owner", "report", "between", "threat")}
+            | {("threatening", "target"): "threatened", ("threatening", "object"): "threatened", ("aiming", "threat"): "threatened",
+               ("named", "passive"): "awaiting", ("awaiting", "harmed"): "threatened"},
+            {"plain": 1.0, "aiming": 1.0, "named": 1.0, "awaiting": 1.0, "threatening": 1.0, "threatened": 1.5},
+            dict.fromkeys([("threatening", "target"), ("threatening", "object"), ("aiming", "threat"), ("awaiting", "harmed"),
+                           *((state, "aimed_threat") for state in ("plain", "aiming", "threatening", "named", "threatened"))],
                           THREAT_WEIGHT)),
     # A negation reaches the next three words.
     Machine({(state, "negation"): "negated" for state in ("plain", "negated", "fading", "faded")}
-            | {("negated", "other"): "fading", ("fading", "other"): "faded", ("faded", "other"): "plain"},
+            | {(state, kind): after for kind in ("other", "between", "passive")
+               for state, after in (("negated", "fading"), ("fading", "faded"), ("faded", "plain"))},
             {"plain": 1.0, "negated": 0.3, "fading": 0.3, "faded": 0.3}),
     Machine({("plain", "report"): "reported"}, {"plain": 1.0, "reported": 0.4}),
 )
@@ -228,7 +243,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
     texts = _one_of_each(labelled.select("text", "label")).checkpoint()
     toxic, listed = _count_terms(texts.where("label = 1"), None), F.col("term").isin("", *INSULTS)
     toxic = {r["term"]: r["times"] for r in toxic.where((F.col("texts") >= LEAST_TEXTS) | listed)
-             .orderBy(listed.desc(), F.desc("times"), "term").limit(MOST_TERMS).collect()}
+             .collect()}
     other = {r["term"]: r["times"] for r in _count_terms(texts.where("label = 0"), frozenset({*toxic, *INSULTS})).collect()}
     model = ToxicityModel(dict.fromkeys(INSULTS, LISTED_WEIGHT))
     if not toxic.get("") or not other.get(""):

@@ -50,15 +50,40 @@ def test_threats_count_without_any_insult(spark):
 
     assert score("i will kill you") > score("he said i will kill you") > 0
     assert score("i will kill you") > score("i will not kill you") > 0
-    assert score("ich werde dich töten") > 0 and score("voy a matarte") > 0
+    assert score("ich werde dich töten") > 0 and score("du wirst getötet") > 0 and score("voy a matarte") > 0
     assert score("kill the process") == score("beat your eggs") == score("you can beat eggs") == 0
     # Made-up labelled texts: none of the toxic ones threatens anybody.
     rows = [(f"you are an idiot number {w} and a moron", 1) for w in "abcdefghijklmnopqrst"]
     rows += [(f"the weather in town {w} is fine today", 0) for w in "abcdefghijklmnopqrst"]
     for labelled in (rows, []):
         model = toxicity.fit_toxicity(spark.createDataFrame(labelled, "text string, label int"))
-        threat, clean = model.score(["I will kill you.", "I will call on Monday."])
-        assert threat >= toxicity.ACCEPTED_SCORE > clean
+        threats = ["I will kill you.", "I am going to shoot you", "You will be murdered tonight", "They are killing all of you!"]
+        clean = ["I will call on Monday.", "Kill the process before you restart the server", "You will be shooting photos",
+                 "Beat the eggs until you see soft peaks", "You killed the process, so you must start it again"]
+        assert min(model.score(threats)) >= toxicity.ACCEPTED_SCORE > max(model.score(clean))
+
+
+def test_composed_machine_equals_its_parts():
+    rng = np.random.default_rng(3)
+    kinds = ["other", *toxicity.WORD_CLASSES]
+    words = {kind: listed.split()[0] for kind, listed in toxicity.WORD_CLASSES.items()} | {"other": "table"}
+    for _ in range(300):
+        clause = rng.choice(kinds, 12).tolist()
+        weights = rng.integers(0, 3, 12).tolist()
+        states, expected = [m.start for m in toxicity.MACHINES], []
+        for kind, weight in zip(clause, weights, strict=True):
+            weight += sum(m.weights.get((s, kind), 0.0) for m, s in zip(toxicity.MACHINES, states, strict=True))
+            states = [m.moves.get((s, kind), s) for m, s in zip(toxicity.MACHINES, states, strict=True)]
+            expected.append(weight * np.prod([m.gains[s] for m, s in zip(toxicity.MACHINES, states, strict=True)]))
+        assert toxicity.word_scores([words[k] for k in clause], weights) == pytest.approx(expected)
+
+
+def test_repeated_rows_and_empty_tables(spark):
+    docs = spark.createDataFrame([(1, "fine"), (1, "fine"), (2, None)], "doc_id long, text string")
+    labelled = spark.createDataFrame([("you idiot", 1), ("fine text", 0)] * 3, "text string, label int")
+    for fit in (quality.fit_quality, toxicity.fit_toxicity):
+        model = fit(labelled)
+        assert quality.add_scores(docs, model).count() == 3 and quality.add_scores(docs.limit(0), model).count() == 0
 
 
 def test_labels_lower_the_weight_of_listed_insults(spark):
