@@ -14,9 +14,11 @@ from dayfold.operators.lookup import broadcast_if_small
 from dayfold.session import checkpoint_dir
 
 # What is detected, in order of preference where patterns overlap. Words are tried
-# at their start only, and numbers where a digit, plus sign or bracket stands.
+# at their start only, and numbers where a digit, plus sign or bracket stands. Groups
+# that may repeat without end never give back what they took (++), so a match needs no
+# stack however long the text is.
 WORD_PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "cloud_key": r"AKIA[0-9A-Z]{16}",
     "secret": r"(?<=[=:]\s{0,2}[\"']?)(?<=(?i:password|passwd|token|secret|api[_-]?key)[\"']?\s{0,2}[=:]\s{0,2}[\"']?)"
               r"[A-Za-z0-9_+/-]{8,}",
@@ -25,18 +27,22 @@ WORD_PATTERNS = {
 NUMBER_PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|(?<!\d)\d{2,4})[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{8,15}(?!\d)",
+    "card": r"(?<![\d-])(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{1,4}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\d-])",
+    # No area code starts with 1, unlike many other numbers in groups.
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\)|(?<![\d-])[02-9]\d{1,3})[ .-]?\d{3,4}[ .-]\d{3,4}(?![\d-])"
+             r"|\+\d{8,15}(?!\d)",
 }
 _ANY = (rf"(?<![\p{{L}}\p{{N}}._%+-])(?=[\p{{L}}\p{{N}}])(?:{'|'.join(WORD_PATTERNS.values())})"
         rf"|(?=[\d+(])(?:{'|'.join(NUMBER_PATTERNS.values())})")
 _NUMBERS = ("social", "card", "phone")
 
-# People are found by their title. Each part of a name is a value of its own, which is
-# then looked for in the whole document.
-_TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|г-н|г-жа)"
-_NAME_PART = rf"(?!{_TITLE}(?!\p{{L}}))\p{{Lu}}(?=[\p{{Ll}}'’-])(?:['’-]?(?!(?<=['’])s(?!\p{{L}}))\p{{L}})+"
-_TITLED_NAME = rf"(?<!\p{{L}}){_TITLE}\.?\s({_NAME_PART}(?:\s{_NAME_PART}){{0,2}})"
+# People are found by their titles. Each part of a name is a value of its own, which is
+# then looked for in the whole document; particles between the parts stay.
+_TITLE = (r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Sir|Herr|Frau|Fräulein|Monsieur|Madame|Mme|Mlle|Professeur"
+          r"|Señor|Señora|Señorita|Sra|Srta|Dra|Profesor|Profesora|г-н|г-жа)")
+_PARTICLE = r"(?:von|van|vom|zu|zum|zur|den|der|ten|ter|de|del|della|di|da|das|dos|du|des|la|las|le|los|y|e|bin|ibn|al|el|af|av)"
+_NAME_PART = rf"(?!{_TITLE}(?!\p{{L}}))\p{{Lu}}(?=[\p{{Ll}}'’-])(?:['’-]?(?!(?<=['’])s(?!\p{{L}}))\p{{L}})++"
+_TITLED_NAME = rf"(?<!\p{{L}})(?:{_TITLE}\.?\s)++((?:{_PARTICLE}\s){{0,3}}{_NAME_PART}(?:\s(?:{_PARTICLE}\s){{0,3}}{_NAME_PART})*+)"
 
 # A letter is replaced by one from the row of the first class it is in: rows keep codes
 # hexadecimal, names pronounceable and common scripts their own. Every letter and digit
@@ -69,12 +75,13 @@ def _kind(value: Column) -> Column:
         kind = kind.when(value.rlike(f"^(?:{NUMBER_PATTERNS[name]})$"), name)
     return (kind.when(value.rlike(r"^\d(?:[ -]?\d){12,18}$"), "card").when(value.rlike(r"^[+(\d][\d ().-]*$"), "phone")
             .when(value.rlike(r"^[A-Z]{2}\d{2}[A-Z0-9 ]+$"), "iban")
-            .when(value.rlike(r"^\p{Lu}(?:['’-]?\p{L})+$"), "name").otherwise("secret"))
+            .when(value.rlike(r"^\p{Lu}(?:['’-]?\p{L})++$"), "name").otherwise("secret"))
 
 
 def _name_parts(text: Column) -> Column:
     """The name parts of the people that a text mentions by title, as alternatives of a pattern."""
     names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_TITLED_NAME), F.lit(1)), lambda x: F.split(x, r"\s")))
+    names = F.filter(names, lambda part: part.rlike(r"^\p{Lu}"))
     # In descending order a longer part comes before its own beginning.
     return F.coalesce(F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|"), F.lit(""))
 
@@ -127,13 +134,15 @@ def _number(x: Column) -> Column:
             F.substr(x["value"], F.lit(1), i + 1), r"\D", ""))).cast("string")).otherwise(c)), "")
 
 
-def _letters(x: Column, rows: dict[str, str], kept: str) -> Column:
-    """Redraw letters and digits from their rows, keeping case and the places where ``kept`` matches."""
+def _letters(x: Column, rows: dict[str, str], first: int = 0, last: Column | int = 0) -> Column:
+    """Redraw letters and digits from their rows, keeping case and the ``first`` and ``last`` characters."""
+    end = F.length(x["value"]) - last
+
     def redraw(c: Column, i: Column) -> Column:
         row = F.coalesce(*[F.when(F.lower(c).rlike(letters), row) for letters, row in rows.items()])
         new = F.substr(row, F.pmod(F.xxhash64(x["seed"], i), F.length(row)).cast("int") + 1, F.lit(1))
         new = F.when(c != F.lower(c), F.upper(new)).otherwise(new)
-        return F.when((c == "") | F.substr(x["value"], i + 1).rlike(f"^(?:{kept})"), c).otherwise(F.coalesce(new, c))
+        return F.when((c == "") | (i < first) | (i >= end), c).otherwise(F.coalesce(new, c))
 
     return F.array_join(F.transform(F.split(x["value"], ""), redraw), "")
 
@@ -167,10 +176,10 @@ def surrogates(identified: Column, key: str, draw) -> Column:
         kind = x["kind"]
         address = F.concat_ws(".", *[(_draw(x["seed"], F.lit(i), 254 if i else 223) + 1).cast("string") for i in range(4)])
         return (F.when(kind == "ip", address).when(kind.isin(*_NUMBERS), _number(x))
-                .when(kind == "name", _letters(x, _NAME_ROWS, r"\p{L}$"))
-                .when(kind == "email", _letters(x, _CODE_ROWS, r"[^.@]*$"))
-                .when(kind == "cloud_key", _letters(x, _CODE_ROWS, r".{17,}$"))
-                .otherwise(_letters(x, _CODE_ROWS, r"(?!.)[^\s\S]")))
+                .when(kind == "name", _letters(x, _NAME_ROWS, last=1))
+                .when(kind == "email", _letters(x, _CODE_ROWS, last=F.length(F.substring_index(x["value"], ".", -1))))
+                .when(kind == "cloud_key", _letters(x, _CODE_ROWS, first=4))
+                .otherwise(_letters(x, _CODE_ROWS)))
 
     return F.transform(items, replaced)
 
@@ -203,13 +212,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text`` and keeps its other columns; a column
     called ``n_replaced`` is replaced. ``key`` is a secret: the same key gives
     the same surrogates in every run over the same texts. Null texts stay null
-    with no replacements, repeated rows are treated alike. People mentioned with a
-    title are also replaced where the text has only a part of their name; parts that
+    with no replacements, repeated rows are treated alike, and values may be of any
+    length. People mentioned with a title are also replaced where the text has only a part of their name; parts that
     stand together count as one replacement.
     """
     checkpoint_dir(docs.sparkSession)
     columns = [c for c in docs.columns if c != "n_replaced"]
-    docs = docs.select(*columns)
+    docs = docs.select("doc_id", "text", F.struct(*columns).alias("_row"))
     docs = docs.withColumn("_parts", _name_parts(F.col("text"))).withColumn("_pattern", _pattern(F.col("_parts")))
     docs = docs.withColumn("_found", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
     found = _identified(F.col("_found"))
@@ -225,7 +234,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     changed = F.when(F.size("_found") > 0, joined).otherwise(F.col("text"))
     count = F.when(F.col("_parts") != "", F.regexp_count("text", _pattern(F.col("_parts"), whole=True))).otherwise(F.size("_found"))
     count = F.greatest(F.coalesce(count, F.lit(0)), F.lit(0))
-    return docs.select(*[changed.alias(c) if c == "text" else c for c in columns], count.alias("n_replaced"))
+    return docs.select(*[changed.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in columns], count.alias("n_replaced"))
 
 
 def documents_without_personal_data(spark: SparkSession, folder: str, key: str = "dayfold") -> DataFrame:
