@@ -152,6 +152,10 @@ def fit_quality(labelled: DataFrame, seed: int = 7) -> QualityModel:
     return model
 
 
+# Texts that are held in Python at once while they are scored.
+SCORED_ROWS = 1000
+
+
 def add_scores(docs: DataFrame, model, name: str = "score") -> DataFrame:
     """Add ``model.score`` of every whole ``text`` to ``docs``, in one pass over them.
 
@@ -161,8 +165,10 @@ def add_scores(docs: DataFrame, model, name: str = "score") -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = model.score([text or "" for text in batch["text"].to_pylist()])
-            yield batch.append_column(name, pa.array(scores, pa.float64()))
+            for start in range(0, len(batch), SCORED_ROWS):
+                part = batch.slice(start, SCORED_ROWS)
+                scores = model.score([text or "" for text in part["text"].to_pylist()])
+                yield part.append_column(name, pa.array(scores, pa.float64()))
 
     return docs.mapInArrow(scored, StructType([*docs.schema, StructField(name, DoubleType())]))
 
