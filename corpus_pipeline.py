@@ -3,11 +3,18 @@
 Every stage takes the session, the documents kept so far and the folder of the
 corpus tables, and returns documents again; the last returns where each piece
 of text lies in the packed sequences.
+
+All stages take null, empty and very long texts, nulls in any column, repeated rows,
+empty tables and further columns of any name, which they hand on. Null and empty
+texts are scored like others, never count as near duplicates and are packed as a
+single end-of-text token. Rows that share a ``doc_id`` are kept or dropped together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.llm import quality, toxicity
@@ -19,21 +26,25 @@ from dayfold.operators.lookup import broadcast_if_small
 from dayfold.plans.common import output_dir
 
 
+def _with_score(docs: DataFrame, model, accepted: Callable[[Column], Column]) -> DataFrame:
+    """The documents whose score by ``model`` is accepted."""
+    score = "_" + max(docs.columns, key=len)  # longer than any name in use
+    return quality.add_scores(docs, model, score).where(accepted(F.col(score))).drop(score)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose quality score is too low; without labels to learn from, keep all."""
     model = quality.fit_quality(training_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality"))
     if not model.fitted:
         return docs
-    scored = quality.add_scores(docs, model, "_score")
-    return scored.where(F.col("_score") >= quality.ACCEPTED_SCORE).drop("_score")
+    return _with_score(docs, model, lambda score: score >= quality.ACCEPTED_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity score is too high."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit_toxicity(training_texts(docs, labels, "toxic", toxicity.MOST_LABELLED))
-    scored = quality.add_scores(docs, model, "_score")
-    return scored.where(F.col("_score") < toxicity.ACCEPTED_SCORE).drop("_score")
+    return _with_score(docs, model, lambda score: score < toxicity.ACCEPTED_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
