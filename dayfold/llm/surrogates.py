@@ -42,7 +42,7 @@ _TITLE = (r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Sir|Herr|Frau|Fräulein|Monsieur
           r"|Señor|Señora|Señorita|Sra|Srta|Dra|Profesor|Profesora|г-н|г-жа)")
 _PARTICLE = r"(?:von|van|vom|zu|zum|zur|den|der|ten|ter|de|del|della|di|da|das|dos|du|des|la|las|le|los|y|e|bin|ibn|al|el|af|av)"
 _NAME_PART = rf"(?!{_TITLE}(?!\p{{L}}))\p{{Lu}}(?=[\p{{Ll}}'’-])(?:['’-]?(?!(?<=['’])s(?!\p{{L}}))\p{{L}})++"
-_TITLED_NAME = rf"(?<!\p{{L}})(?:{_TITLE}\.?\s)++((?:{_PARTICLE}\s){{0,3}}{_NAME_PART}(?:\s(?:{_PARTICLE}\s){{0,3}}{_NAME_PART})*+)"
+_TITLED_NAME = rf"(?=[DFHMPSг])(?<!\p{{L}})(?:{_TITLE}\.?\s)++((?:{_PARTICLE}\s){{0,3}}{_NAME_PART}(?:\s(?:{_PARTICLE}\s){{0,3}}{_NAME_PART})*+)"
 
 # A letter is replaced by one from the row of the first class it is in: rows keep codes
 # hexadecimal, names pronounceable and common scripts their own. Every letter and digit

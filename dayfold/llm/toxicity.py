@@ -40,8 +40,10 @@ CHANCE = 0.7
 # one author's opinion. The text itself is scored with all of them.
 MOST_PER_TEXT = 5
 PREFIXES = range(3, 9)
-# What is known about words seen before is kept up to this many, a few MB, then dropped.
-REMEMBERED_WORDS = 30_000
+# What is known about words seen before is kept up to this many, then dropped: their
+# weights while texts are scored, and their terms while terms are counted, about 30 MB each.
+REMEMBERED_WEIGHTS = 200_000
+REMEMBERED_TERMS = 50_000
 
 INSULTS = tuple("""
     arse arsehole asshole bastard bitch cretin cunt dickhead dimwit dipshit douchebag dumbass dumb fool halfwit idiot idiots
@@ -155,7 +157,7 @@ class ToxicityModel:
 
     def weight(self, word: str) -> float:
         found = max(self.terms.get(word, 0.0), *(self.terms.get(word[:n] + "*", 0.0) for n in PREFIXES))
-        if len(self.known) > REMEMBERED_WORDS:
+        if len(self.known) > REMEMBERED_WEIGHTS:
             self.known.clear()
         self.known[word] = found
         return found
@@ -207,7 +209,7 @@ def _count_terms(texts: DataFrame, only: frozenset[str] | None) -> DataFrame:
                 for word, n in words.items():
                     terms = known.get(word)
                     if terms is None:
-                        if len(known) > REMEMBERED_WORDS:
+                        if len(known) > REMEMBERED_TERMS:
                             known.clear()
                         terms = known[word] = [t for t in _terms(word) if only is None or t in only]
                     for term in terms:
