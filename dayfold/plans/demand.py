@@ -13,7 +13,10 @@ from dayfold.functions.columns import month_start
 from dayfold.operators.lookup import broadcast_if_small
 from dayfold.operators.series import (
     HISTORY_END,
+    HORIZON_END,
+    HORIZON_START,
     append_forecast,
+    date_lit,
     date_spine,
     fill_calendar,
     history_range,
