@@ -1,10 +1,10 @@
 """Near-duplicate vectors from a neighbour graph refined by neighbours of neighbours.
 
 Lists start with the best neighbours met in small cells of random projections.
-Rounds of joins then compare each vector with its neighbours' neighbours until
-no list improves. A list full of near duplicates may miss some, so cells also
-give a link between any two groups that their lists leave apart, and links are
-counted exactly within each connected group. An audit against brute force on a
+Rounds of joins then compare each vector with its neighbours' neighbours and
+keep the nearest, until the lists settle. A list full of near duplicates grows,
+and cells also give a link between any two groups that their lists leave apart.
+Links are counted exactly within each connected group. An audit against brute force on a
 few vectors asks for more projections while links are missing.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayfold.llm.components import connected_components
@@ -30,9 +30,14 @@ PROJECTIONS = 12
 MISSED_PAIRS = 1e-3
 CELL_VECTORS = 64
 LARGEST_CELL = 1024
-MOST_ROUNDS = 6
+# Lists compared by one task at a time.
+TASK_LISTS = 256
+# Refinement ends once a round renews no more than this share of all list entries.
+SETTLED = 0.001
 AUDITED_VECTORS = 64
 LEAST_RECALL = 0.98
+# Times that the projections may be doubled before missing links are an error.
+MOST_DOUBLINGS = 5
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
@@ -129,27 +134,66 @@ def _first_lists(units: DataFrame, total: int, projections: range) -> DataFrame:
             .applyInArrow(nearest, "a long, b long, cosine double").distinct())
 
 
-def _refined(edges: DataFrame, units: DataFrame) -> DataFrame:
-    """Compare neighbours of neighbours, round by round, while that finds new edges.
+def _best(edges: DataFrame) -> DataFrame:
+    """Cut the directed ``edges`` to every vector's list of its LIST_LENGTH nearest.
 
-    Two edges that are both links already connect their ends, so only paths with
-    a weaker edge are followed.
+    A list full of links is saturated: it gets LIST_LENGTH more places, for the
+    nearest vectors that are no links, so that it still leads out of its group.
     """
-    for _ in range(MOST_ROUNDS):
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine")).distinct()
-        weak = both.where(f"cosine < {LINK_COSINE}")
-        paths = (weak.select(F.col("a").alias("mid"), F.col("b").alias("a"))
-                 .join(both.select(F.col("a").alias("mid"), "b"), "mid").where("a <> b")
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                 .join(both, ["a", "b"], "left_anti"))
-        dot = F.aggregate(F.zip_with("x", "y", lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
-        found = (paths.join(units.select(F.col("vec_id").alias("a"), F.col("unit").alias("x")), "a")
-                 .join(units.select(F.col("vec_id").alias("b"), F.col("unit").alias("y")), "b")
-                 .select("a", "b", dot.alias("cosine")).where(f"cosine >= {LIST_COSINE}").checkpoint())
-        if found.isEmpty():
-            break
-        edges = edges.unionByName(found).checkpoint()
-    return edges
+    own = Window.partitionBy("a")
+    return (edges.withColumns({"_place": F.row_number().over(own.orderBy(F.desc("cosine"), "b")),
+                               "_links": F.count_if(F.col("cosine") >= LINK_COSINE).over(own)})
+            .where(f"_place <= {LIST_LENGTH} OR _links >= {LIST_LENGTH} AND _place > _links AND _place <= _links + {LIST_LENGTH}")
+            .drop("_place", "_links"))
+
+
+def _compared(lists: DataFrame, units: DataFrame, total: int) -> DataFrame:
+    """Compare the members of every vector's list with each other.
+
+    Pairs that met before are passed over, and so are pairs of links, since
+    their common neighbour already connects them.
+    """
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by("a")
+        _, start, length = np.unique(group["a"].to_numpy(), return_index=True, return_counts=True)
+        row = np.repeat(np.arange(len(start)), length)
+        place = np.arange(len(group)) - start[row]
+        x = _matrix(group["unit"], len(group))
+        shape = len(start), length.max()
+        member, vectors = np.full(shape, -1, np.int64), np.zeros((*shape, x.shape[1]))
+        linked, fresh = np.zeros(shape, bool), np.zeros(shape, bool)
+        member[row, place], vectors[row, place] = group["b"].to_numpy(), x
+        linked[row, place] = group["cosine"].to_numpy() >= LINK_COSINE
+        fresh[row, place] = group["fresh"].to_numpy()
+        cosine = vectors @ vectors.transpose(0, 2, 1)
+        good = (cosine >= LIST_COSINE) & (member[:, :, None] < member[:, None, :]) & (member[:, :, None] >= 0)
+        good &= (fresh[:, :, None] | fresh[:, None, :]) & ~(linked[:, :, None] & linked[:, None, :])
+        i, j, k = np.nonzero(good)
+        return pa.table({"a": member[i, j], "b": member[i, k], "cosine": cosine[i, j, k]})
+
+    return (lists.join(units.select(F.col("vec_id").alias("b"), "unit"), "b")
+            .withColumns({"task": F.pmod(F.xxhash64("a"), F.lit(total // TASK_LISTS + 1)), "length": F.size("unit")})
+            .select("task", "length", "a", "b", "cosine", "fresh", "unit").groupBy("task", "length")
+            .applyInArrow(compare, "a long, b long, cosine double"))
+
+
+def _refined(edges: DataFrame, units: DataFrame, total: int) -> DataFrame:
+    """Links among ``edges`` and all that neighbours of neighbours add to them.
+
+    Each round improves the lists of nearest vectors, or is the last one.
+    """
+    links, lists = edges.where(f"cosine >= {LINK_COSINE}"), None
+    while True:
+        both = (edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "cosine"))
+                .groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("fresh", F.lit(True)))
+        if lists is not None:
+            both = both.join(lists, ["a", "b"], "left_anti").unionByName(lists.withColumn("fresh", F.lit(False)))
+        lists = _best(both).checkpoint()
+        entries, fresh = lists.agg(F.count("*"), F.count_if("fresh")).first()
+        if fresh <= SETTLED * entries:
+            return links
+        edges = _compared(lists, units, total).checkpoint()
+        links = links.unionByName(edges.where(f"cosine >= {LINK_COSINE}"))
 
 
 def _links(units: DataFrame, groups: DataFrame) -> DataFrame:
@@ -227,21 +271,24 @@ def near_duplicate_groups(vectors: DataFrame) -> DataFrame:
     (``component_id``), and whether it is that one (``kept``). Vectors that are
     null, empty, zero or hold null or non-finite components have no links, nor
     do vectors of different lengths. Rows that repeat an id count as one vector,
-    the first by value. Rows without an id are left out.
+    the first by value. Rows without an id are left out. Should an audit still miss
+    links after many projections, the job ends with an error, not with part of them.
     """
     checkpoint_dir(vectors.sparkSession)
     given = unit_vectors(vectors).groupBy("vec_id").agg(F.min("unit").alias("unit")).checkpoint()
     units = given.groupBy("unit").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint()
     total, edges, done = units.count(), None, 0
     wanted = projections_for(total)
-    while True:
+    for _ in range(MOST_DOUBLINGS + 1):
         new = _first_lists(units.select("vec_id", "unit"), total, range(done, wanted))
-        edges = _refined((new if edges is None else edges.unionByName(new)).checkpoint(), units)
-        groups = connected_components(edges.where(f"cosine >= {LINK_COSINE}").select("a", "b")).checkpoint()
+        edges = _refined((new if edges is None else edges.unionByName(new)).checkpoint(), units, total)
+        groups = connected_components(edges.select("a", "b")).checkpoint()
         links = _links(units, groups).checkpoint()
-        if audited_recall(units, links) >= LEAST_RECALL:
+        if (recall := audited_recall(units, links)) >= LEAST_RECALL:
             break
         done, wanted = wanted, 2 * wanted
+    else:
+        raise RuntimeError(f"{done} projections find only {recall:.1%} of the links between near-duplicate vectors")
     heads = (units.join(groups, F.col("vec_id") == F.col("id"), "left").join(links, "vec_id", "left")
              .select("unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "vec_id").alias("component_id")))

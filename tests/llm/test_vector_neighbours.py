@@ -1,6 +1,13 @@
 import numpy as np
 
-from dayfold.llm.vector_neighbours import audited_recall, near_duplicate_embeddings, near_duplicate_groups, projections_for
+from dayfold.llm.vector_neighbours import (
+    LIST_LENGTH,
+    _best,
+    audited_recall,
+    near_duplicate_embeddings,
+    near_duplicate_groups,
+    projections_for,
+)
 
 
 def brute_force(rows):
@@ -58,3 +65,22 @@ def test_audit_sees_a_missing_pair_beside_a_large_group(spark):
 
 def test_larger_tables_get_more_projections():
     assert 12 <= projections_for(0) <= projections_for(10_000) < projections_for(1_000_000) < projections_for(10_000_000)
+
+
+def test_vectors_that_all_lie_close_together(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1500, 32))
+    x = 2 * np.ones(32) / np.sqrt(32) + x / np.linalg.norm(x, axis=1, keepdims=True)
+    x[:40] = x[100:140] + rng.normal(size=(40, 32)) * 0.02
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert 0.75 < np.median(unit @ unit.T) < 0.85
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found.collect()} == brute_force(rows)
+
+
+def test_only_lists_full_of_links_grow(spark):
+    edges = [(1, b, 0.8 + b / 1e4) for b in range(100, 200)] + [(2, b, 0.99 if b < 150 else 0.9 - b / 1e4) for b in range(100, 200)]
+    lists = _best(spark.createDataFrame(edges, "a long, b long, cosine double")).collect()
+    assert sorted(r["b"] for r in lists if r["a"] == 1) == list(range(200 - LIST_LENGTH, 200))
+    assert sorted(r["b"] for r in lists if r["a"] == 2) == [*range(100, 100 + LIST_LENGTH), *range(150, 150 + LIST_LENGTH)]
