@@ -3,8 +3,8 @@
 Character trigrams give the likelihood of the text. The language that the
 markup declares, the suffix of the address and the host each add their own
 evidence. What a suffix or a host says is learnt from the pages themselves:
-first estimates are summed per group, and a host with few pages leans on its
-domain, which leans on all pages.
+first estimates of the other pages are summed per group, and a host with few
+pages leans on its domain, which leans on its suffix and that on all pages.
 """
 
 from __future__ import annotations
@@ -68,9 +68,11 @@ def _shares(pages: DataFrame, keys: list[str], size: int) -> DataFrame:
     return pages.groupBy(*keys).agg(F.array(*[F.sum(F.col("first")[i]) for i in range(size)]).alias("_sum"))
 
 
-def _leaning(sums: Column, parent: Column) -> Column:
-    total = F.aggregate(sums, F.lit(0.0), lambda a, x: a + x) + PARENT_PAGES
-    return F.zip_with(sums, parent, lambda s, p: (s + PARENT_PAGES * p) / total)
+def _leaning(sums: str, parent: Column) -> Column:
+    """Shares of the other pages of a group, leaning on its parent's; the page's own estimate is taken out."""
+    others = F.zip_with(sums, "first", lambda s, own: F.greatest(s - own, F.lit(0.0)))
+    total = F.aggregate(others, F.lit(0.0), lambda a, x: a + x) + PARENT_PAGES
+    return F.zip_with(others, parent, lambda s, p: (s + PARENT_PAGES * p) / total)
 
 
 def _softmax(scores: Column) -> Column:
@@ -84,7 +86,8 @@ def identify_languages(pages: DataFrame, texts: DataFrame) -> DataFrame:
     ``pages`` needs ``page_id``, ``url`` and ``html``, ``texts`` has ``text`` and ``lang``
     to learn from. Returns ``page_id``, ``language`` and its ``probability``, one row
     per row of ``pages``. A missing page or address adds no evidence; a page with
-    neither gets the most common language. Without texts to learn from, both
+    neither gets the most common language, and ties go to the first language by name.
+    Pages are read whole, however long. Without texts to learn from, both
     results are null.
     """
     checkpoint_dir(pages.sparkSession)
@@ -117,14 +120,15 @@ def identify_languages(pages: DataFrame, texts: DataFrame) -> DataFrame:
     overall = _shares(pages, [], size).first()[0]
     if overall[0] is None:
         return pages.select("page_id", F.lit("").alias("language"), F.lit(0.0).alias("probability"))
-    common = F.array(*[F.lit((x + 1) / (sum(overall) + size)) for x in overall])
-    suffixes = _shares(pages, ["suffix"], size).select("suffix", _leaning(F.col("_sum"), common).alias("by_suffix"))
-    domains = (_shares(pages, ["suffix", "domain"], size).join(suffixes, "suffix")
-               .select("domain", _leaning(F.col("_sum"), F.col("by_suffix")).alias("by_domain")))
-    hosts = (_shares(pages, ["domain", "host"], size).join(domains, "domain")
-             .select("host", _leaning(F.col("_sum"), F.col("by_domain")).alias("prior")))
+    common = F.array(*[(F.lit(x) - F.col("first")[i] + 1) / (sum(overall) - 1 + size) for i, x in enumerate(overall)])
+    suffixes = _shares(pages, ["suffix"], size).withColumnRenamed("_sum", "suffix_sum")
+    domains = _shares(pages, ["suffix", "domain"], size).withColumnRenamed("_sum", "domain_sum").join(suffixes, "suffix")
+    hosts = (_shares(pages, ["suffix", "domain", "host"], size).withColumnRenamed("_sum", "host_sum")
+             .join(domains, ["suffix", "domain"]).select("host", "host_sum", "domain_sum", "suffix_sum"))
     scores = F.zip_with("own", "prior", lambda s, p: s + F.log(p))
-    final = pages.join(hosts, "host").withColumn("final", _softmax(scores))
+    final = (pages.join(hosts, "host").withColumn("prior", _leaning("suffix_sum", common))
+             .withColumn("prior", _leaning("domain_sum", F.col("prior")))
+             .withColumn("prior", _leaning("host_sum", F.col("prior"))).withColumn("final", _softmax(scores)))
     best = F.array_max("final")
     return final.select("page_id", F.element_at(names, F.array_position("final", best).cast("int")).alias("language"),
                         best.alias("probability"))

@@ -23,3 +23,17 @@ def test_missing_evidence(spark):
     assert (language[1], language[2], language[3]) == ("de", "en", "de")
     assert identify_languages(pages.limit(0), texts).count() == 0
     assert {r["language"] for r in identify_languages(pages, texts.limit(0)).collect()} == {None}
+
+
+def test_a_page_is_no_evidence_for_itself(spark):
+    # Made-up pages: one unclear page alone on its host, or beside clear ones.
+    texts = spark.createDataFrame([("the cat and the dog " * 20, "en"), ("der hund und die katze " * 20, "de")], "text string, lang string")
+    clear = [(i, f"http://www.site.example/{i}", "der hund und die katze " * 5) for i in range(10, 30)]
+    def found(page, others):
+        rows = identify_languages(spark.createDataFrame([page, *others], "page_id long, url string, html string"), texts).collect()
+        return next((r["language"], r["probability"]) for r in rows if r["page_id"] == page[0])
+    alone, nowhere = found((1, "http://lone.example/", "the"), []), found((1, None, "the"), [])
+    assert alone == nowhere
+    assert found((1, "http://www.site.example/", "zzz"), clear)[0] == "de"
+    long = found((1, "http://www.site.example/", "the cat and the dog " * 50_000), clear)
+    assert long[0] == "en" and long[1] > 0.99
