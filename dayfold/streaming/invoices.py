@@ -27,9 +27,13 @@ BLOCK_KEYS = 8_000_000
 # Files that a full block is written in.
 BLOCK_FILES = 8
 
+# Totals are kept as exact decimals: adding and withdrawing doubles would leave rounding errors behind.
+EXACT = T.DecimalType(28, 10)
+TOTAL = T.DecimalType(38, 10)
+
 DAILY_STATE_SCHEMA = T.StructType([
     T.StructField("ItemKey", T.LongType()), T.StructField("Date", T.DateType()),
-    T.StructField("Quantity", T.DoubleType()), T.StructField("lines", T.LongType()),
+    T.StructField("Quantity", TOTAL), T.StructField("lines", T.LongType()),
 ])
 
 
@@ -69,7 +73,7 @@ def _write_lines(store: SnapshotStore, version: int, lines: DataFrame, block_key
 def _contributions(lines: DataFrame, sign: float, codes: Sequence[str]) -> DataFrame:
     kept = lines.filter(passes_rules(codes))
     return kept.select("ItemKey", F.to_date("InvoiceDate").alias("Date"),
-                       (F.coalesce(F.col("Quantity"), F.lit(0.0)) * F.lit(sign)).alias("Quantity"),
+                       (F.coalesce(F.col("Quantity"), F.lit(0.0)) * F.lit(sign)).cast(EXACT).alias("Quantity"),
                        F.lit(int(sign)).cast("long").alias("lines"))
 
 
@@ -95,14 +99,18 @@ def daily_changes(previous_lines: DataFrame, batch: DataFrame,
           if c not in ("InvoiceLineKey", "LoadedAt")])
     withdrawn = _contributions(replaced.select(*INVOICE_COLUMNS), -1.0, codes)
     return (added.unionByName(withdrawn).groupBy("ItemKey", "Date")
-            .agg(F.sum("Quantity").alias("Quantity"), F.sum("lines").alias("lines")))
+            .agg(F.sum("Quantity").cast(TOTAL).alias("Quantity"), F.sum("lines").alias("lines")))
 
 
 def apply_changes(daily: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add the changes to the stored totals; days left with no line drop out."""
-    merged = (daily.unionByName(changes).groupBy("ItemKey", "Date")
-              .agg(F.sum("Quantity").alias("Quantity"), F.sum("lines").alias("lines")))
-    return merged.filter(F.col("lines") > 0)
+    """Add the changes to the stored totals; days left with no line stay, with a count of 0."""
+    return (daily.unionByName(changes).groupBy("ItemKey", "Date")
+            .agg(F.sum("Quantity").cast(TOTAL).alias("Quantity"), F.sum("lines").alias("lines")))
+
+
+def _month() -> Column:
+    """The block of a daily total: its month, counted from year 0."""
+    return (F.year("Date") * 12 + F.month("Date") - 1).cast("long")
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -125,7 +133,7 @@ def upsert_invoice_lines(spark: SparkSession, source: str, target: str,
         blocks = touched_blocks(batch, block_keys)
         current = store.read_blocks("lines", INVOICE_LINES_SCHEMA, done, blocks)
         _write_lines(store, batch_id, merge_lines(current, batch), block_keys)
-        store.commit(batch_id, blocks)
+        store.commit(batch_id, {"lines": blocks})
         batch.unpersist()
 
     _run(read_invoice_stream(spark, source, files_per_batch),
@@ -141,6 +149,7 @@ def stream_daily_demand(spark: SparkSession, source: str, target: str,
 
     Each batch updates the stored totals by the quantities it adds and the
     ones its corrected lines withdraw; no line is dropped for arriving late.
+    Only the months that a batch changes are written again.
     """
     store = SnapshotStore(spark, target)
 
@@ -151,11 +160,14 @@ def stream_daily_demand(spark: SparkSession, source: str, target: str,
         batch = batch.persist()
         blocks = touched_blocks(batch, block_keys)
         lines = store.read_blocks("lines", INVOICE_LINES_SCHEMA, done, blocks)
-        daily = store.read("daily", DAILY_STATE_SCHEMA, done)
-        changes = daily_changes(lines, batch, codes)
-        store.write("daily", batch_id, apply_changes(daily, changes))
+        changes = daily_changes(lines, batch, codes).persist()
+        months = {r[0] for r in changes.select(_month()).distinct().collect()}
+        daily = store.read_blocks("daily", DAILY_STATE_SCHEMA, done, months)
+        totals = apply_changes(daily, changes).withColumn("block", _month())
+        store.write_blocks("daily", batch_id, totals.repartition("block"))
         _write_lines(store, batch_id, merge_lines(lines, batch), block_keys)
-        store.commit(batch_id, blocks)
+        store.commit(batch_id, {"lines": blocks, "daily": months})
+        changes.unpersist()
         batch.unpersist()
 
     _run(read_invoice_stream(spark, source, files_per_batch),
@@ -168,4 +180,5 @@ def current_lines(store: SnapshotStore) -> DataFrame:
 
 
 def current_daily_demand(store: SnapshotStore) -> DataFrame:
-    return store.read("daily", DAILY_STATE_SCHEMA).select("ItemKey", "Date", "Quantity")
+    daily = store.read_blocks("daily", DAILY_STATE_SCHEMA).filter(F.col("lines") > 0)
+    return daily.select("ItemKey", "Date", F.col("Quantity").cast("double").alias("Quantity"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType([T.StructField("version", T.LongType(), False),
-                               T.StructField("blocks", T.ArrayType(T.LongType()))])
+                               T.StructField("blocks", T.MapType(T.StringType(), T.ArrayType(T.LongType())))])
 
 
 class SnapshotStore:
@@ -49,27 +49,17 @@ class SnapshotStore:
     def path(self, table: str, version: int) -> str:
         return os.path.join(self.root, table, f"v={version}")
 
-    def read(self, table: str, schema: T.StructType, version: int | None = None) -> DataFrame:
-        """A committed version of ``table`` (the latest by default); empty before any."""
-        version = self.committed_version() if version is None else version
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table, version))
-
-    def write(self, table: str, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(table, version))
-
     def read_blocks(self, table: str, schema: T.StructType, version: int | None = None,
                     only: Collection[int] | None = None) -> DataFrame:
-        """A committed version of a table kept in blocks, or ``only`` some blocks of it.
+        """A committed version of ``table`` (the latest by default), or ``only`` some blocks of it.
 
-        Each block is read from the last version that wrote it.
+        Empty before any commit. Each block is read from the last version that wrote it.
         """
         version = self.committed_version() if version is None else version
         if version is None:
             return self.spark.createDataFrame([], schema)
         commits = self.spark.read.schema(_COMMIT_SCHEMA).json(self.commits).filter(F.col("version") <= version)
-        latest = commits.select("version", F.explode("blocks").alias("block")).groupBy("block").agg(
+        latest = commits.select("version", F.explode(F.col("blocks")[table]).alias("block")).groupBy("block").agg(
             F.max("version").alias("version")).collect()
         paths = [os.path.join(self.path(table, r["version"]), f"block={r['block']}")
                  for r in latest if only is None or r["block"] in only]
@@ -79,7 +69,8 @@ class SnapshotStore:
         """Write the rows of the blocks that changed; column ``block`` says where each belongs."""
         df.write.mode("overwrite").partitionBy("block").parquet(self.path(table, version))
 
-    def commit(self, version: int, blocks: Collection[int] = ()) -> None:
-        """Make a version visible, with the blocks it wrote."""
-        (self.spark.createDataFrame([(version, sorted(blocks))], _COMMIT_SCHEMA)
+    def commit(self, version: int, blocks: dict[str, Collection[int]]) -> None:
+        """Make a version visible, with the blocks it wrote of each table."""
+        written = {table: sorted(numbers) for table, numbers in blocks.items()}
+        (self.spark.createDataFrame([(version, written)], _COMMIT_SCHEMA)
          .write.mode("append").json(self.commits))

@@ -81,3 +81,23 @@ def test_daily_totals_stop_and_restart(spark, small_dir):
     _stage(paths, 4, landing)
     store = stream_daily_demand(spark, landing, target, files_per_batch=2)
     assert_same(current_daily_demand(store), LOAD_DAILY_DEMAND_SQL, small_dir, abs_=1e-6)
+
+
+def test_corrections_leave_exact_totals_and_other_months_alone(spark, tmp_path, small_dir):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    line = Tables(spark, small_dir).invoice_lines().filter("InvoiceAmount > 0 AND ItemKey IS NOT NULL AND SalesRepKey IS NOT NULL").limit(1)
+
+    def deliver(rows, loaded):
+        new = spark.createDataFrame(rows, "key long, day string, n double, paid double")
+        (new.crossJoin(line).withColumns({
+            "InvoiceLineKey": F.col("key"), "InvoiceDate": F.col("day").cast(line.schema["InvoiceDate"].dataType),
+            "Quantity": F.col("n"), "InvoiceAmount": F.col("paid"), "CurrencyCode": F.lit("AZN"),
+            "LoadedAt": F.lit(loaded).cast("timestamp_ntz")}).select(*line.columns).coalesce(1).write.mode("append").parquet(landing))
+        return stream_daily_demand(spark, landing, target, codes=["AZN"])
+
+    deliver([(1, "2024-01-05", 0.1, 5.0), (2, "2024-01-05", 1e15, 5.0), (3, "2024-02-01", 0.2, 5.0), (4, "2024-03-01", 3.0, 5.0)], "2024-04-01")
+    # Line 2 shrinks; line 4 no longer counts, so its month has no demand left.
+    store = deliver([(2, "2024-01-05", 0.2, 5.0), (4, "2024-03-01", 3.0, 0.0)], "2024-04-02")
+    assert {(str(r["Date"]), r["Quantity"]) for r in current_daily_demand(store).collect()} == {("2024-01-05", 0.3), ("2024-02-01", 0.2)}
+    written = {n for n in os.listdir(store.path("daily", 1)) if n.startswith("block=")}
+    assert written == {f"block={2024 * 12}", f"block={2024 * 12 + 2}"}
