@@ -31,6 +31,11 @@ BLOCK_FILES = 8
 EXACT = T.DecimalType(28, 10)
 TOTAL = T.DecimalType(38, 10)
 
+# What decides how much a line adds to daily demand; nothing else of a line is moved or stored for the totals.
+DEMAND_COLUMNS = ("InvoiceLineKey", "LoadedAt", "ItemKey", "SalesRepKey", "InvoiceDate", "CurrencyCode",
+                  "InvoiceAmount", "Quantity")
+DEMAND_LINES_SCHEMA = T.StructType([INVOICE_LINES_SCHEMA[c] for c in DEMAND_COLUMNS])
+
 DAILY_STATE_SCHEMA = T.StructType([
     T.StructField("ItemKey", T.LongType()), T.StructField("Date", T.DateType()),
     T.StructField("Quantity", TOTAL), T.StructField("lines", T.LongType()),
@@ -53,7 +58,7 @@ def merge_lines(current: DataFrame, batch: DataFrame) -> DataFrame:
     A batch row no later than the stored row leaves it unchanged (on equal
     load times the rows are copies of one load).
     """
-    return latest_versions(current.unionByName(batch)).select(*INVOICE_COLUMNS)
+    return latest_versions(current.unionByName(batch))
 
 
 def _block(block_keys: int) -> Column:
@@ -77,29 +82,16 @@ def _contributions(lines: DataFrame, sign: float, codes: Sequence[str]) -> DataF
                        F.lit(int(sign)).cast("long").alias("lines"))
 
 
-def daily_changes(previous_lines: DataFrame, batch: DataFrame,
+def daily_changes(before: DataFrame, after: DataFrame,
                   codes: Sequence[str] = ACCEPTED_CURRENCIES) -> DataFrame:
-    """Per item and day, the change a batch makes to quantity and line count.
+    """Per item and day, the change in quantity and line count between two states of the same lines.
 
-    Lines the batch replaces withdraw their earlier contribution; the new
-    versions add theirs. Only lines whose version actually changes count.
+    Lines that stay as they were cancel out exactly, so days without a change are absent.
     """
-    newest = latest_versions(batch)
-    prev = previous_lines.select(
-        "InvoiceLineKey", F.col("LoadedAt").alias("_prev_loaded"),
-        *[F.col(c).alias(f"_prev_{c}") for c in INVOICE_COLUMNS
-          if c not in ("InvoiceLineKey", "LoadedAt")])
-    joined = newest.join(prev, "InvoiceLineKey", "left")
-    changed = joined.filter(F.col("_prev_loaded").isNull()
-                            | (F.col("LoadedAt") > F.col("_prev_loaded")))
-    added = _contributions(changed.select(*INVOICE_COLUMNS), 1.0, codes)
-    replaced = changed.filter(F.col("_prev_loaded").isNotNull()).select(
-        "InvoiceLineKey", F.col("_prev_loaded").alias("LoadedAt"),
-        *[F.col(f"_prev_{c}").alias(c) for c in INVOICE_COLUMNS
-          if c not in ("InvoiceLineKey", "LoadedAt")])
-    withdrawn = _contributions(replaced.select(*INVOICE_COLUMNS), -1.0, codes)
-    return (added.unionByName(withdrawn).groupBy("ItemKey", "Date")
-            .agg(F.sum("Quantity").cast(TOTAL).alias("Quantity"), F.sum("lines").alias("lines")))
+    changes = (_contributions(after, 1.0, codes).unionByName(_contributions(before, -1.0, codes))
+               .groupBy("ItemKey", "Date")
+               .agg(F.sum("Quantity").cast(TOTAL).alias("Quantity"), F.sum("lines").alias("lines")))
+    return changes.filter((F.col("Quantity") != 0) | (F.col("lines") != 0))
 
 
 def apply_changes(daily: DataFrame, changes: DataFrame) -> DataFrame:
@@ -157,18 +149,18 @@ def stream_daily_demand(spark: SparkSession, source: str, target: str,
         done = store.committed_version()
         if done is not None and batch_id <= done:
             return
-        batch = batch.persist()
+        batch = batch.select(*DEMAND_COLUMNS)
         blocks = touched_blocks(batch, block_keys)
-        lines = store.read_blocks("lines", INVOICE_LINES_SCHEMA, done, blocks)
-        changes = daily_changes(lines, batch, codes).persist()
+        before = store.read_blocks("lines", DEMAND_LINES_SCHEMA, done, blocks)
+        _write_lines(store, batch_id, merge_lines(before, batch), block_keys)
+        after = spark.read.schema(DEMAND_LINES_SCHEMA).parquet(store.path("lines", batch_id))
+        changes = daily_changes(before, after, codes).persist()
         months = {r[0] for r in changes.select(_month()).distinct().collect()}
         daily = store.read_blocks("daily", DAILY_STATE_SCHEMA, done, months)
         totals = apply_changes(daily, changes).withColumn("block", _month())
         store.write_blocks("daily", batch_id, totals.repartition("block"))
-        _write_lines(store, batch_id, merge_lines(lines, batch), block_keys)
         store.commit(batch_id, {"lines": blocks, "daily": months})
         changes.unpersist()
-        batch.unpersist()
 
     _run(read_invoice_stream(spark, source, files_per_batch),
          os.path.join(target, "_stream_checkpoint"), handle)

@@ -101,3 +101,12 @@ def test_corrections_leave_exact_totals_and_other_months_alone(spark, tmp_path,
     assert {(str(r["Date"]), r["Quantity"]) for r in current_daily_demand(store).collect()} == {("2024-01-05", 0.3), ("2024-02-01", 0.2)}
     written = {n for n in os.listdir(store.path("daily", 1)) if n.startswith("block=")}
     assert written == {f"block={2024 * 12}", f"block={2024 * 12 + 2}"}
+
+
+def test_daily_totals_store_only_what_decides_them(spark, small_dir, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    Tables(spark, small_dir).invoice_lines().write.parquet(landing)
+    store = stream_daily_demand(spark, landing, target)
+    stored = set(spark.read.parquet(store.path("lines", 0)).columns) - {"block"}
+    assert stored == {"InvoiceLineKey", "LoadedAt", "ItemKey", "SalesRepKey", "InvoiceDate", "CurrencyCode",
+                      "InvoiceAmount", "Quantity"}
