@@ -6,6 +6,8 @@ tables; the tests compare the Spark job with it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,16 +139,16 @@ def invoice_line_validation(spark: SparkSession, folder: str,
                             out: str | None = None) -> DataFrame:
     """Route every stored line to the clean table or to quarantine with a reason.
 
-    One pass writes both tables, as the ``route=clean`` and
-    ``route=quarantine`` partitions of one Parquet dataset under ``out``;
-    the result is read back from them.
+    The tables are the folders ``route=clean`` and ``route=quarantine`` of one
+    Parquet dataset under ``out``; the result is read back from them. Each is
+    written by a pass of its own: lines then go straight to their file, while
+    one pass for both would first sort each task's lines by table in memory.
     """
     out = out or output_dir(spark, "invoice_line_validation")
-    routed = route_lines(Tables(spark, folder).invoice_lines())
-    routed = routed.withColumn(
-        "route", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    (routed.select(*INVOICE_COLUMNS, "reason", "route")
-     .write.mode("overwrite").partitionBy("route").parquet(out))
+    routed = route_lines(Tables(spark, folder).invoice_lines()).select(*INVOICE_COLUMNS, "reason")
+    passes = F.col("reason").isNull()
+    for route, chosen in (("clean", passes), ("quarantine", ~passes)):
+        routed.filter(chosen).write.mode("overwrite").parquet(os.path.join(out, f"route={route}"))
     return spark.read.parquet(out).select("InvoiceLineKey", "LoadedAt", "reason")
 
 
