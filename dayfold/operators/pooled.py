@@ -16,10 +16,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayfold.operators.binned_forest import fit_binned_forest
 from dayfold.operators.features import ENSEMBLE_FEATURES
-from dayfold.operators.models import ForestPreset, fit_forest, training_rows
+from dayfold.operators.models import ForestPreset
 from dayfold.operators.rollout import sum_mean_std
-from dayfold.operators.trees import FlatTrees, flatten_trees
+from dayfold.operators.trees import FlatTrees
 
 POOLED_FOREST = ForestPreset("pooled", 40, 8, 10, 42, "onethird")
 
@@ -59,10 +60,7 @@ def fit_pooled_forest(rows: DataFrame, preset: ForestPreset = POOLED_FOREST) ->
     scale, so a series' first days take part too.
     """
     scaled = scale_inputs_by_series(rows).na.fill(0.0, list(ENSEMBLE_FEATURES))
-    train = training_rows(scaled, ENSEMBLE_FEATURES)
-    model = fit_forest(train, preset)
-    train.unpersist()
-    return flatten_trees(model, rows.sparkSession)
+    return fit_binned_forest(scaled, ENSEMBLE_FEATURES, "y_scaled", ["ItemKey", "Date"], preset)
 
 
 def next_day_inputs(hist: np.ndarray, day: dt.date, holiday: bool) -> dict[str, np.ndarray]:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dayfold.operators.binned_forest import fit_binned_forest
 from dayfold.operators.features import ENSEMBLE_FEATURES, known_before_day_features
 from dayfold.operators.models import ForestPreset, assemble, fit_forest
 from dayfold.operators.pooled import STATE_DAYS, next_day_inputs
@@ -55,6 +56,17 @@ def test_flat_forest_predicts_as_the_fitted_model(daily, holidays):
     assert flat == pytest.approx([r["prediction"] for r in scored])
 
 
+def test_forest_learns_from_every_row_however_they_are_dealt(spark):
+    rows = spark.range(3000).select("id", *[(F.pmod(F.xxhash64("id", F.lit(k)), F.lit(20)) / 2).alias(f"x{k}") for k in range(3)])
+    rows = rows.withColumn("y", F.when(F.col("x0") > 5, 3.0).otherwise(-1.0) + F.when(F.col("x1") > 2, 1.0).otherwise(0.0))
+    preset, inputs = ForestPreset("small", 5, 4, 2, 42), ["x0", "x1", "x2"]
+    one, many = (fit_binned_forest(rows.repartition(n), inputs, "y", ["id"], preset) for n in (1, 7))
+    for part in ("feature", "threshold", "leaf", "gain"):
+        assert np.array_equal(getattr(one, part), getattr(many, part)), part
+    table = rows.toPandas()
+    assert one.predict(table[inputs].to_numpy()) == pytest.approx(table["y"].to_numpy(), abs=1e-5)
+
+
 def test_replay_covers_known_items_and_ignores_later_days(daily, holidays):
     origin, horizon = LAST - dt.timedelta(days=10), 9
     later = daily.withColumn("Quantity", F.when(F.col("Date") > F.lit(origin), 1000.0).otherwise(F.col("Quantity")))
