@@ -27,14 +27,17 @@ BORDER_ROWS = 50_000
 # Labels are rounded to this part of their unit, which makes their sums exact in any order.
 LABEL_STEPS = 2.0 ** 20
 
+# Whole numbers up to this one are exact as floating-point numbers.
+EXACT = 2.0 ** 53
+
 # So many equal rows are kept as one at most: a tree draws none more than 8 times, and the sum must fit a byte.
 MOST_EQUAL = 31
 
 # Number of a node within its level.
 NODE = np.dtype(np.uint16)
 
-# Rows are kept in blocks whose columns fit a processor's nearest memory.
-BLOCK_ROWS = 4096
+# Rows are kept in blocks that outnumber the bins of most levels and whose columns still fit a processor's cache.
+BLOCK_ROWS = 1 << 14
 BLOCK_COLUMNS = ["codes", "label", "drawn", "node"]
 BLOCK_SCHEMA = "codes binary, label binary, drawn binary, node binary"
 
@@ -122,14 +125,21 @@ def _level_sums(blocks: DataFrame, inputs: int, chosen: np.ndarray, nodes: int)
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((*chosen.shape, 2, cells))
         for codes, label, drawn, node in _blocks(batches, inputs, len(chosen)):
-            codes = codes.astype(np.intp)
+            codes, size = codes.astype(np.intp), np.abs(label)
             for t, tried in enumerate(chosen):
                 cell, times = node[t].astype(np.intp) * BINS, drawn[t].astype(float)
-                labels = times * label
+                # Labels add up to less than half of ``unit``, so one number can hold both sums: units count the rows.
+                unit = 2.0 ** np.ceil(np.log2(2 * (times @ size) + 2))
+                if unit * (times.sum() + 1) > EXACT:
+                    for k, f in enumerate(tried):
+                        sums[t, k] += [np.bincount(codes[f] + cell, w, cells) for w in (times, times * label)]
+                    continue
+                both = times * (label + unit)
                 for k, f in enumerate(tried):
-                    at = codes[f] + cell
-                    sums[t, k, 0] += np.bincount(at, times, cells)
-                    sums[t, k, 1] += np.bincount(at, labels, cells)
+                    total = np.bincount(codes[f] + cell, both, cells)
+                    n = np.rint(total / unit)
+                    sums[t, k, 0] += n
+                    sums[t, k, 1] += total - n * unit
         for t, tried in enumerate(chosen):
             yield pa.RecordBatch.from_pydict({"tree": pa.array([t] * len(tried), pa.int32()), "input": pa.array(tried, pa.int32()),
                                               "sums": [part.tobytes() for part in sums[t]]})

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ from dayfold.sources.tables import Tables
 # Last known days from which past forecasts are replayed.
 PAST_ORIGINS = ("2024-05-31", "2024-08-31", "2024-11-30", "2025-02-28")
 
+# Forests that grow side by side: one uses the cores while another waits for its splits. Each stores its own rows.
+FITS_AT_ONCE = 2
+
 
 def forecasts_from(daily: DataFrame, holidays: DataFrame, origins: Sequence[DateLike], horizon: int,
                    history_start: DateLike = HISTORY_START,
@@ -45,8 +49,8 @@ def forecasts_from(daily: DataFrame, holidays: DataFrame, origins: Sequence[Date
     origins = [as_date(o) for o in origins]
     dense = fill_calendar(history_range(daily, history_start, max(origins)), ["ItemKey"], end=max(origins))
     inputs = known_before_day_features(dense, holidays).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for origin in origins:
+
+    def forecast(origin: dt.date) -> DataFrame:
         known = inputs.filter(F.col("Date") <= F.lit(origin))
         scales = scaler_table(known, fit_on=F.lit(True))
         rows = known.join(scales, "ItemKey").withColumn(
@@ -56,8 +60,11 @@ def forecasts_from(daily: DataFrame, holidays: DataFrame, origins: Sequence[Date
         free = horizon_holidays(holidays, "TH", start, origin + dt.timedelta(days=horizon))
         state = history_state(known.filter(F.col("Date") > F.lit(origin - dt.timedelta(days=STATE_DAYS))),
                               ["ItemKey"], keep=STATE_DAYS).join(scales, "ItemKey")
-        parts.append(roll_forward(state, forest, start, horizon, free)
-                     .select(F.lit(origin).alias("origin"), "*"))
+        return roll_forward(state, forest, start, horizon, free).select(F.lit(origin).alias("origin"), "*")
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        fits = [pool.submit(inheritable_thread_target(daily.sparkSession)(partial(forecast, origin))) for origin in origins]
+        parts = [fit.result() for fit in fits]
     path = output_dir(daily.sparkSession, "pooled_forecasts")
     reduce(DataFrame.unionByName, parts).write.parquet(path)
     inputs.unpersist()

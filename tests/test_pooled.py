@@ -67,6 +67,16 @@ def test_forest_learns_from_every_row_however_they_are_dealt(spark):
     assert one.predict(table[inputs].to_numpy()) == pytest.approx(table["y"].to_numpy(), abs=1e-5)
 
 
+def test_forest_of_large_labels_is_that_of_small_ones_in_other_units(spark):
+    rows = spark.range(3000).select("id", (F.pmod(F.xxhash64("id"), F.lit(40)) / 2).alias("x"))
+    rows = rows.withColumn("y", F.when(F.col("x") > 5, 3.0).otherwise(-1.0))
+    small, large = (fit_binned_forest(rows.withColumn("y", F.col("y") * unit), ["x"], "y", ["id"], SMALL_FOREST)
+                    for unit in (1.0, 2.0 ** 20))
+    for part in ("feature", "threshold", "gain"):
+        assert np.array_equal(getattr(small, part), getattr(large, part)), part
+    assert np.array_equal(small.leaf * 2.0 ** 20, large.leaf)
+
+
 def test_replay_covers_known_items_and_ignores_later_days(daily, holidays):
     origin, horizon = LAST - dt.timedelta(days=10), 9
     later = daily.withColumn("Quantity", F.when(F.col("Date") > F.lit(origin), 1000.0).otherwise(F.col("Quantity")))
