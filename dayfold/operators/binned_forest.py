@@ -33,13 +33,13 @@ EXACT = 2.0 ** 53
 # So many equal rows are kept as one at most: a tree draws none more than 8 times, and the sum must fit a byte.
 MOST_EQUAL = 31
 
-# Number of a node within its level.
-NODE = np.dtype(np.uint16)
-
 # Rows are kept in blocks that outnumber the bins of most levels and whose columns still fit a processor's cache.
 BLOCK_ROWS = 1 << 14
-BLOCK_COLUMNS = ["codes", "label", "drawn", "node"]
-BLOCK_SCHEMA = "codes binary, label binary, drawn binary, node binary"
+BLOCK_COLUMNS = ["codes", "label", "drawn"]
+BLOCK_SCHEMA = "codes binary, label binary, drawn binary"
+
+# Equal rows are looked for among so many.
+COMPARED_ROWS = 4 * BLOCK_ROWS
 
 
 def _poisson_weights() -> np.ndarray:
@@ -65,69 +65,91 @@ def _bytes(*tables: np.ndarray) -> list[pa.Array]:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], inputs: int, trees: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The tables of each block: bins by input, labels, draws by tree and nodes by tree."""
+    """The tables of each block: bins by input, labels and draws by tree."""
     for batch in batches:
         for values in zip(*batch.columns, strict=True):
-            codes, label, drawn, node = (np.frombuffer(v.as_buffer(), kind)
-                                         for v, kind in zip(values, (np.uint8, float, np.uint8, NODE), strict=True))
-            yield codes.reshape(inputs, -1), label, drawn.reshape(trees, -1), node.reshape(trees, -1)
+            codes, label, drawn = (np.frombuffer(v.as_buffer(), kind)
+                                   for v, kind in zip(values, (np.uint8, float, np.uint8), strict=True))
+            yield codes.reshape(inputs, -1), label, drawn.reshape(trees, -1)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of about ``COMPARED_ROWS``."""
+    parts, size = [], 0
+    for batch in batches:
+        parts, size = [*parts, batch], size + len(batch)
+        if size >= COMPARED_ROWS:
+            yield pa.Table.from_batches(parts)
+            parts, size = [], 0
+    if size:
+        yield pa.Table.from_batches(parts)
 
 
 def _binned(rows: DataFrame, features: Sequence[str], label: str, borders: Sequence[np.ndarray],
             factors: np.ndarray) -> DataFrame:
     """The rows in blocks: the bin of every input, the label, and how often each tree draws the row.
 
-    Rows of a batch that are equal in bins and label become one, drawn as often as all of them.
+    Rows of a table that are equal in bins and label become one, drawn as often as all of them.
     """
     weights = _poisson_weights()
+    mix = np.random.default_rng(0).integers(0, 1 << 63, len(borders) // 8 + 2, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            *inputs, labels, row = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            codes = np.column_stack([np.searchsorted(b, x) for b, x in zip(borders, inputs, strict=True)]).astype(np.uint8)
+        for table in _gathered(batches):
+            spare = np.zeros((len(table), -len(borders) % 8), np.uint8)
+            *inputs, labels, row = (column.to_numpy() for column in table.columns)
+            codes = np.column_stack([np.searchsorted(b, np.nan_to_num(x)) for b, x in zip(borders, inputs, strict=True)])
+            codes = codes.astype(np.uint8)
             # Adding 0 turns -0 into 0, so that equal labels have equal bytes.
             labels = np.round(labels * LABEL_STEPS) + 0.0
-            same = np.hstack([codes, labels.view(np.uint8).reshape(-1, 8)])
-            order = np.argsort(same.view(f"V{same.shape[1]}").ravel())
+            same = np.hstack([codes, spare, labels.view(np.uint8).reshape(-1, 8)]).view(np.uint64)
+            # Equal rows get equal numbers and come to lie together; only neighbours that are equal in full are joined.
+            order = np.argsort((same * mix[:same.shape[1]]).sum(axis=1, dtype=np.uint64))
             same, place = same[order], np.arange(len(same))
             new = np.append(True, (same[1:] != same[:-1]).any(axis=1))
             starts = np.flatnonzero((place - np.maximum.accumulate(np.where(new, place, 0))) % MOST_EQUAL == 0)
-            drawn = weights[(row.view(np.uint64)[order, None] * factors) >> np.uint64(48)]
-            drawn = np.add.reduceat(drawn, starts, axis=0, dtype=np.uint8)
+            row = row.view(np.uint64)[order]
+            drawn = np.stack([np.add.reduceat(weights[(row * factor) >> np.uint64(48)], starts, dtype=np.uint8)
+                              for factor in factors])
             for first in range(0, len(starts), BLOCK_ROWS):
                 part = slice(first, first + BLOCK_ROWS)
                 at = order[starts[part]]
-                yield pa.RecordBatch.from_arrays(
-                    _bytes(codes[at].T, labels[at], drawn[part].T, np.zeros((len(factors), len(at)), NODE)), BLOCK_COLUMNS)
+                yield pa.RecordBatch.from_arrays(_bytes(codes[at].T, labels[at], drawn[:, part]), BLOCK_COLUMNS)
 
     columns = [F.col(c).cast("double").alias(c) for c in (*features, label)]
     return rows.select(*columns, "_row").mapInArrow(to_bins, BLOCK_SCHEMA)
 
 
-def _moved(blocks: DataFrame, inputs: int, feature: np.ndarray, border: np.ndarray) -> DataFrame:
-    """The blocks with every row's node in each tree one level below that of the given splits."""
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for codes, label, drawn, node in _blocks(batches, inputs, len(feature)):
-            flat, place, below = codes.ravel(), np.arange(len(label)), np.empty_like(node)
-            for t, at in enumerate(node.astype(np.intp)):
-                below[t] = 2 * at + (flat[(feature[t] * len(label))[at] + place] > border[t][at])
-            yield pa.RecordBatch.from_arrays(_bytes(codes, label, drawn, below), BLOCK_COLUMNS)
+def _nodes(codes: np.ndarray, feature: np.ndarray, border: np.ndarray) -> np.ndarray:
+    """Each row's node, within its level, below the given splits of one tree."""
+    rows = codes.shape[1]
+    flat, place, first = codes.ravel(), np.arange(rows), feature * rows
+    node = np.zeros(rows, np.intp)
+    for _ in range(len(feature).bit_length()):
+        # Every index is in range, and "clip" spares the check.
+        cell = first.take(node, mode="clip")
+        cell += place
+        right = flat.take(cell, mode="clip") > border.take(node, mode="clip")
+        node *= 2
+        node += 1
+        node += right
+    return node - len(feature)
 
-    return blocks.mapInArrow(move, BLOCK_SCHEMA)
 
+def _level_sums(blocks: DataFrame, inputs: int, chosen: np.ndarray, feature: np.ndarray, border: np.ndarray) -> DataFrame:
+    """Each task's number of rows and sum of labels per tree and chosen input, for every node of a level and bin.
 
-def _level_sums(blocks: DataFrame, inputs: int, chosen: np.ndarray, nodes: int) -> DataFrame:
-    """Each task's number of rows and sum of labels per tree and chosen input, for every node of a level and bin."""
-    cells = nodes * BINS
+    ``feature`` and ``border`` hold the splits above the level. Rows go down from the
+    root each time, which costs less than storing where they are in every tree.
+    """
+    cells, border = (feature.shape[1] + 1) * BINS, border.astype(np.uint8)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((*chosen.shape, 2, cells))
-        for codes, label, drawn, node in _blocks(batches, inputs, len(chosen)):
-            codes, size = codes.astype(np.intp), np.abs(label)
+        for bins, label, drawn in _blocks(batches, inputs, len(chosen)):
+            codes, size = bins.astype(np.intp), np.abs(label)
             for t, tried in enumerate(chosen):
-                cell, times = node[t].astype(np.intp) * BINS, drawn[t].astype(float)
+                cell, times = _nodes(bins, feature[t], border[t]) * BINS, drawn[t].astype(float)
                 # Labels add up to less than half of ``unit``, so one number can hold both sums: units count the rows.
                 unit = 2.0 ** np.ceil(np.log2(2 * (times @ size) + 2))
                 if unit * (times.sum() + 1) > EXACT:
@@ -168,21 +190,21 @@ def _best_splits(sums: DataFrame, min_leaf: int) -> pd.DataFrame:
 
 
 def fit_binned_forest(rows: DataFrame, features: Sequence[str], label: str, identity: Sequence[str],
-                      preset: ForestPreset) -> FlatTrees:
+                      preset: ForestPreset, count: int | None = None) -> FlatTrees:
     """Bagged regression trees on all of ``rows``.
 
     With ``split_inputs`` "onethird", each level of a tree chooses among its own third of the inputs.
 
-    ``features`` must be complete. The columns ``identity`` tell rows apart; they
+    A missing value of ``features`` counts as 0. The columns ``identity`` tell rows apart; they
     decide how often a tree's bootstrap draws a row, so the same rows give the
-    same forest however they are dealt.
+    same forest however they are dealt. Without ``count``, the rows are counted first.
     """
     trees, depth, shares = preset.trees, preset.depth, {"all": 1, "onethird": 3}
     tried = -(-len(features) // shares[preset.split_inputs])
     rows = rows.withColumn("_row", F.xxhash64(*identity))
-    share = min(BORDER_ROWS / max(rows.count(), 1), 1.0)
+    share = min(BORDER_ROWS / max(rows.count() if count is None else count, 1), 1.0)
     some = rows.filter(F.pmod("_row", F.lit(1_000_000)) < share * 1_000_000).select(*features).toPandas()
-    borders = [bin_borders(some[f].to_numpy(float)) for f in features]
+    borders = [bin_borders(np.nan_to_num(some[f].to_numpy(float))) for f in features]
     random = np.random.default_rng(preset.seed)
     factors = random.integers(0, 1 << 63, trees, np.uint64) * np.uint64(2) + np.uint64(1)
     inner, every = (1 << depth) - 1, np.arange(trees)[:, None]
@@ -192,12 +214,7 @@ def fit_binned_forest(rows: DataFrame, features: Sequence[str], label: str, iden
     for level in range(depth):
         chosen = np.sort(random.permuted(np.tile(np.arange(len(features)), (trees, 1)), axis=1)[:, :tried])
         at, shape = np.arange((1 << level) - 1, (2 << level) - 1), (trees, 1 << level)
-        if level:
-            above, up = blocks, np.arange((1 << level - 1) - 1, (1 << level) - 1)
-            blocks = _moved(above, len(features), feature[:, up], border[:, up]).persist(StorageLevel.MEMORY_AND_DISK)
-        best = _best_splits(_level_sums(blocks, len(features), chosen, 1 << level), preset.min_leaf)
-        if level:
-            above.unpersist()
+        best = _best_splits(_level_sums(blocks, len(features), chosen, feature[:, :at[0]], border[:, :at[0]]), preset.min_leaf)
         won, n, y, left_n, left_y = (best[c].to_numpy().reshape(shape) for c in ("gain", "n", "y", "left_n", "left_y"))
         if level == 0:
             value[:, :1] = y / np.maximum(n, 1)

@@ -9,10 +9,13 @@ each series once and evaluates them in a single pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dayfold.functions.columns import cyclical, flag, month_start, ratio_to_mean
 from dayfold.operators.series import holiday_flag, previous_month_features, spread_by_series
@@ -32,6 +35,11 @@ ENSEMBLE_FEATURES = (
     "prev_month_sum", "prev_month_std", "is_sunday", "is_holiday",
 )
 
+# What a day's inputs take from the earlier days of its series.
+EARLIER_COLUMNS = ("Lag_1", "Lag_2", "Lag_7", "Lag_14", "diff_7",
+                   *[f"rolling_{s}_{n}" for n in DENSE_WINDOWS for s in ("mean", "std")],
+                   "prev_month_sum", "prev_month_mean", "prev_month_std")
+
 # The single boosted model's 14 inputs on observed selling days.
 SPARSE_FEATURES = (
     "rolling_diff_3", "diff3", "rolling_mean_3", "residual_lag1", "diff1", "rolling_mean_6",
@@ -311,8 +319,88 @@ def select_features(df: DataFrame, names: Sequence[str] = ENSEMBLE_FEATURES,
     return df.select(*keys, "Date", y, *names)
 
 
+def _earlier_days(keep: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that adds ``EARLIER_COLUMNS`` to batches of rows in order of series and day.
+
+    A batch holds ``keep`` columns that only pass through, the date, the value and the
+    row's position in its series. Of the rows before a batch, those are remembered
+    that its series may still look back to: two months and the longest window.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        y, month, position = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            if not len(batch):
+                continue
+            day, value, number = (c.to_numpy(zero_copy_only=False) for c in batch.columns[keep:])
+            before = len(y)
+            y = np.append(y, value.astype(float))
+            month = np.append(month, day.astype("datetime64[M]").astype(np.int64))
+            position = np.append(position, number)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                found = [c[before:] for c in (*_trailing_values(y, position), *_previous_month(y, month, position))]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], *(pa.array(c, pa.float64(), from_pandas=True) for c in found)],
+                [*batch.schema.names[:-1], *EARLIER_COLUMNS])
+            starts = _month_starts(month, position)
+            last = slice(max(min(starts[-2:][0], len(y) - max(DENSE_WINDOWS)), 0), None)
+            y, month, position = y[last], month[last], position[last]
+
+    return add
+
+
+def _sum_mean_std(steps: Iterable[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Sum, mean and sample std over ``steps``, each a value and whether it counts; NaN where too few do.
+
+    Oldest first and by the formulas of the SQL functions, so that both round alike.
+    """
+    total = n = mean = squares = 0.0
+    for value, known in steps:
+        n = n + known
+        apart = np.where(known, value - mean, 0.0)
+        part = apart / np.maximum(n, 1)
+        total, mean, squares = total + np.where(known, value, 0.0), mean + part, squares + apart * (apart - part)
+    return [total, total / n, np.where(n > 1, np.sqrt(squares / (n - 1)), np.nan)]
+
+
+def _trailing_values(y: np.ndarray, position: np.ndarray) -> list[np.ndarray]:
+    """Lags, the change over 7 days, and mean and sample std of the trailing windows, NaN where missing."""
+    known = {k: position > k for k in range(1, max(DENSE_WINDOWS) + 1)}
+    back = {k: np.where(known[k], np.append(np.zeros(min(k, len(y))), y[:-k]), np.nan) for k in known}
+    out = [back[1], back[2], back[7], back[14], back[1] - back[8]]
+    for window in DENSE_WINDOWS:
+        out += _sum_mean_std((back[k], known[k]) for k in range(window, 0, -1))[1:]
+    return out
+
+
+def _month_starts(month: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Where a series or one of its months begins."""
+    return np.flatnonzero(np.append(True, (month[1:] != month[:-1]) | (position[1:] == 1)))
+
+
+def _previous_month(y: np.ndarray, month: np.ndarray, position: np.ndarray) -> list[np.ndarray]:
+    """Sum, mean and sample std of the series' latest earlier month, NaN in its first."""
+    starts = _month_starts(month, position)
+    count = np.diff(np.append(starts, len(y)))
+    found = _sum_mean_std((y[np.minimum(starts + day, len(y) - 1)], count > day) for day in range(count.max()))
+    return [np.repeat(np.where(position[starts] > 1, np.roll(c, 1), np.nan), count) for c in found]
+
+
 def known_before_day_features(dense: DataFrame, holidays: DataFrame, keys=("ItemKey",),
-                              country: str = "TH", y: str = "Quantity") -> DataFrame:
-    """Leakage-free ensemble inputs: every feature of a day uses earlier days only."""
-    table = dense_features(dense, holidays, keys, offset=1, fill=False, country=country, y=y)
-    return select_features(table, ENSEMBLE_FEATURES, keys, y)
+                              country: str = "TH", y: str = "Quantity", keep: Sequence[str] = ()) -> DataFrame:
+    """Leakage-free ensemble inputs: every feature of a day uses earlier days only.
+
+    The values equal those of :func:`dense_features` with ``offset=1``. A window
+    brings each series into order, and one pass over its days computes them all.
+    Columns named by ``keep`` are passed on.
+    """
+    keys = list(keys)
+    kept = [*keys, *keep]
+    ordered = dense.select(*kept, "Date", F.col(y).cast("double").alias(y),
+                           F.row_number().over(series_window(keys)).cast("long").alias("_position"))
+    schema = StructType([*ordered.schema.fields[:-1], *(StructField(c, DoubleType()) for c in EARLIER_COLUMNS)])
+    table = ordered.mapInArrow(_earlier_days(len(kept)), schema).select(
+        "*", (F.col("Lag_1") - F.col("Lag_2")).alias("diff_1"), F.dayofmonth("Date").alias("DayOfMonth"),
+        flag(F.weekday("Date") == 6).alias("is_sunday"),
+        *[ratio_to_mean(F.col("Lag_1"), F.col(f"rolling_mean_{n}")).alias(f"quantity_vs_mean_{n}")
+          for n in DENSE_RATIO_WINDOWS])
+    return select_features(holiday_flag(table, holidays, country), ENSEMBLE_FEATURES, kept, y)

@@ -52,15 +52,14 @@ def scale_inputs_by_series(df: DataFrame, month_days: float = MONTH_DAYS) -> Dat
     return df.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in df.columns])
 
 
-def fit_pooled_forest(rows: DataFrame, preset: ForestPreset = POOLED_FOREST) -> FlatTrees:
+def fit_pooled_forest(rows: DataFrame, preset: ForestPreset = POOLED_FOREST, count: int | None = None) -> FlatTrees:
     """Fit one forest on the rows of all series.
 
     ``rows`` holds the model inputs in the series' own units, ``y_scaled``,
     ``train_mean`` and ``train_std``. A missing input counts as 0 on the common
-    scale, so a series' first days take part too.
+    scale, so a series' first days take part too. ``count`` is the number of rows, if known.
     """
-    scaled = scale_inputs_by_series(rows).na.fill(0.0, list(ENSEMBLE_FEATURES))
-    return fit_binned_forest(scaled, ENSEMBLE_FEATURES, "y_scaled", ["ItemKey", "Date"], preset)
+    return fit_binned_forest(scale_inputs_by_series(rows), ENSEMBLE_FEATURES, "y_scaled", ["ItemKey", "Date"], preset, count)
 
 
 def next_day_inputs(hist: np.ndarray, day: dt.date, holiday: bool) -> dict[str, np.ndarray]:

@@ -43,19 +43,20 @@ def forecasts_from(daily: DataFrame, holidays: DataFrame, origins: Sequence[Date
     """Forecast every item of ``daily`` from each origin by a forest trained on days up to it.
 
     A day without a row counts as a day without demand, from an item's first
-    day on. The inputs of a day depend on earlier days only, so they are computed
-    once, up to the latest origin, and each forest reads its own part.
+    day on. Only these daily quantities are stored: the inputs of a day are many
+    times larger and quickly computed, so each forest takes them anew.
     """
     origins = [as_date(o) for o in origins]
-    dense = fill_calendar(history_range(daily, history_start, max(origins)), ["ItemKey"], end=max(origins))
-    inputs = known_before_day_features(dense, holidays).persist(StorageLevel.MEMORY_AND_DISK)
+    dense = fill_calendar(history_range(daily, history_start, max(origins)), ["ItemKey"], end=max(origins)).persist(
+        StorageLevel.MEMORY_AND_DISK)
 
     def forecast(origin: dt.date) -> DataFrame:
-        known = inputs.filter(F.col("Date") <= F.lit(origin))
+        known = dense.filter(F.col("Date") <= F.lit(origin))
         scales = scaler_table(known, fit_on=F.lit(True))
-        rows = known.join(scales, "ItemKey").withColumn(
+        scaled = known.join(scales.hint("shuffle_hash"), "ItemKey")
+        rows = known_before_day_features(scaled, holidays, keep=("train_mean", "train_std")).withColumn(
             "y_scaled", (F.col("Quantity") - F.col("train_mean")) / F.col("train_std"))
-        forest = fit_pooled_forest(rows, preset)
+        forest = fit_pooled_forest(rows, preset, known.count())
         start = origin + dt.timedelta(days=1)
         free = horizon_holidays(holidays, "TH", start, origin + dt.timedelta(days=horizon))
         state = history_state(known.filter(F.col("Date") > F.lit(origin - dt.timedelta(days=STATE_DAYS))),
@@ -67,7 +68,7 @@ def forecasts_from(daily: DataFrame, holidays: DataFrame, origins: Sequence[Date
         parts = [fit.result() for fit in fits]
     path = output_dir(daily.sparkSession, "pooled_forecasts")
     reduce(DataFrame.unionByName, parts).write.parquet(path)
-    inputs.unpersist()
+    dense.unpersist()
     return daily.sparkSession.read.parquet(path)
 
 

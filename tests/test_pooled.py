@@ -7,8 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dayfold.operators.binned_forest import fit_binned_forest
-from dayfold.operators.features import ENSEMBLE_FEATURES, known_before_day_features
+from dayfold.operators.binned_forest import _binned, fit_binned_forest
+from dayfold.operators.features import (
+    ENSEMBLE_FEATURES,
+    dense_features,
+    known_before_day_features,
+    select_features,
+)
 from dayfold.operators.models import ForestPreset, assemble, fit_forest
 from dayfold.operators.pooled import STATE_DAYS, next_day_inputs
 from dayfold.operators.trees import flatten_trees
@@ -47,6 +52,33 @@ def test_forecast_day_inputs_equal_the_training_inputs(daily, holidays, item, da
         assert inputs[name][0] == pytest.approx(value, nan_ok=True), name
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Rows reach Python functions seven at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "7")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_inputs_from_earlier_days_equal_the_windows_and_keep_columns(daily, holidays, small_batches):
+    rows = daily.withColumn("scale", F.col("ItemKey") * 2)
+    found = known_before_day_features(rows, holidays, keep=["scale"]).orderBy("ItemKey", "Date").collect()
+    windows = select_features(dense_features(daily, holidays, offset=1, fill=False)).orderBy("ItemKey", "Date").collect()
+    assert len(found) == len(windows) == 200 + 5 + 1 + 50
+    for row, expected in zip(found, windows):
+        assert row["scale"] == row["ItemKey"] * 2
+        for name, value in expected.asDict().items():
+            assert row[name] == (value if value is None or name == "Date" else pytest.approx(value)), name
+
+
+def test_equal_rows_of_different_batches_are_stored_once(spark, small_batches):
+    rows = spark.range(0, 28, 1, 1).select(F.lit(1.0).alias("x"), F.lit(2.0).alias("y"), F.xxhash64("id").alias("_row"))
+    blocks = _binned(rows, ["x"], "y", [np.array([0.5])], np.array([1, 3], np.uint64)).collect()
+    assert [len(b["label"]) // 8 for b in blocks] == [1]
+
+
 def test_flat_forest_predicts_as_the_fitted_model(daily, holidays):
     rows = known_before_day_features(daily, holidays).na.fill(0.0).withColumn("y_scaled", F.col("Quantity"))
     rows = assemble(rows, ENSEMBLE_FEATURES)
